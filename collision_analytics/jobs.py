@@ -10,11 +10,17 @@ streaming sinks) keep them in a fresh folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from collision_analytics import workspace
 from collision_analytics.plans import analyses as A
+from collision_analytics.plans import approximate as X
+from collision_analytics.plans import profiles as P
+from collision_analytics.plans import quality as Q
 from collision_analytics.plans import report as R
+from collision_analytics.plans import vehicles as V
 from collision_analytics.sources import tables as T
+from collision_analytics.sources.csv import read_csv_text, write_csv
 
 
 def _typed(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -140,3 +146,257 @@ def speeding_charges_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
 def female_crashes_by_licence_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     (persons,) = _typed(spark, tables_dir, "persons")
     return A.female_crashes_by_licence_state(persons)
+
+
+# --- data quality -----------------------------------------------------------------------------
+
+
+def _raw(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    loaded = T.read_raw_tables(spark, tables_dir, names)
+    return [loaded[n] for n in names]
+
+
+def numeric_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    persons, units = _raw(spark, tables_dir, "persons", "units")
+    return Q.numeric_text_audit(persons, units)
+
+
+def units_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write loadable units (typed) and quarantined rows to two tables; return the quarantine."""
+    (units,) = _raw(spark, tables_dir, "units")
+    out = workspace.run_dir(spark, "units_quarantine")
+    clean, quarantine = Q.split_units(units)
+    clean.write.mode("overwrite").parquet(f"{out}/units")
+    quarantine.write.mode("overwrite").parquet(f"{out}/units_quarantine")
+    return spark.read.parquet(f"{out}/units_quarantine")
+
+
+def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write units as headed CSV and read it back by header name with the declared types."""
+    (units,) = _raw(spark, tables_dir, "units")
+    path = f"{workspace.run_dir(spark, 'csv_round_trip')}/units.csv"
+    write_csv(units, path)
+    return T.load_units(read_csv_text(spark, path))
+
+
+def duplicate_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_row_audit(T.read_raw_tables(spark, tables_dir))
+
+
+def deduplicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each table with exact repeats removed; report rows read and written."""
+    out = workspace.run_dir(spark, "deduplicate_tables")
+    raw = T.read_raw_tables(spark, tables_dir)
+    parts = []
+    for name, df in raw.items():
+        target = f"{out}/{name}.parquet"
+        Q.deduplicated(df).write.mode("overwrite").parquet(target)
+        rows_in = df.agg(F.count(F.lit(1)).alias("ROWS_IN"))
+        rows_out = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("ROWS_OUT"))
+        parts.append(
+            rows_in.select(F.lit(name).alias("TABLE_NAME"), "ROWS_IN").join(
+                rows_out.select(F.lit(name).alias("TABLE_NAME"), "ROWS_OUT"), ["TABLE_NAME"]
+            )
+        )
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def orphan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.orphan_records(T.read_raw_tables(spark, tables_dir))
+
+
+def charges_without_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    charges, persons = _raw(spark, tables_dir, "charges", "persons")
+    return Q.charges_without_person(charges, persons)
+
+
+def persons_without_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    persons, units = _raw(spark, tables_dir, "persons", "units")
+    return Q.persons_without_unit(persons, units)
+
+
+def unit_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _raw(spark, tables_dir, "units")
+    return Q.unit_version_conflicts(units)
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.column_profile(T.read_raw_tables(spark, tables_dir))
+
+
+# --- profiles -----------------------------------------------------------------------------------
+
+
+def crash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units, persons, charges, damages = _typed(spark, tables_dir, "units", "persons", "charges", "damages")
+    return P.crash_summary(units, persons, charges, damages)
+
+
+def crash_severity_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.crash_severity_classes(persons)
+
+
+def units_per_crash_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.units_per_crash_histogram(units)
+
+
+def fatal_crashes_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.fatal_crashes_by_body_style(units)
+
+
+def charge_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (charges,) = _typed(spark, tables_dir, "charges")
+    return P.charge_text_variants(charges)
+
+
+def damaged_property_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (damages,) = _typed(spark, tables_dir, "damages")
+    return P.damaged_property_counts(damages)
+
+
+def restraint_injury_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.restraint_injury_outcomes(persons)
+
+
+def motorcyclist_helmet_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    persons, units = _typed(spark, tables_dir, "persons", "units")
+    return P.motorcyclist_helmet_outcomes(persons, units)
+
+
+def age_band_injury_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.age_band_injury_rates(persons)
+
+
+def over_limit_bac_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.over_limit_bac_by_state(persons)
+
+
+def contributing_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.contributing_factor_ranking(units)
+
+
+def licence_registration_state_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    persons, units = _typed(spark, tables_dir, "persons", "units")
+    return P.licence_registration_state_mismatch(persons, units)
+
+
+def commercial_driver_endorsements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    persons, endorsements = _typed(spark, tables_dir, "persons", "endorsements")
+    return P.commercial_driver_endorsements(persons, endorsements)
+
+
+def restricted_drivers_charged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    restrictions, charges = _typed(spark, tables_dir, "restrictions", "charges")
+    return P.restricted_drivers_charged(restrictions, charges)
+
+
+def hit_and_run_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.hit_and_run_by_body_style(units)
+
+
+def damage_level_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.damage_level_distribution(units)
+
+
+def death_hour_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _raw(spark, tables_dir, "persons")
+    return P.death_hour_distribution(persons)
+
+
+def insurance_share_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.insurance_share_by_body_style(units)
+
+
+def injury_rollup_state_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.injury_rollup_state_body(units)
+
+
+def driver_zip_crash_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.driver_zip_crash_counts(persons)
+
+
+def multi_charge_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (charges,) = _typed(spark, tables_dir, "charges")
+    return P.multi_charge_citations(charges)
+
+
+def drug_positive_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.drug_positive_categories(persons)
+
+
+def make_body_style_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.make_body_style_matrix(units)
+
+
+def ejection_fatality_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.ejection_fatality_rates(persons)
+
+
+def licence_type_charge_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    persons, charges = _typed(spark, tables_dir, "persons", "charges")
+    return P.licence_type_charge_rates(persons, charges)
+
+
+# --- vehicles -----------------------------------------------------------------------------------
+
+
+def vin_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return V.vin_validity(units)
+
+
+def vin_crash_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return V.vin_crash_history(units)
+
+
+def vin_linked_crash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    workspace.shared_dir(spark)
+    (units,) = _typed(spark, tables_dir, "units")
+    return V.vin_linked_crash_groups(units)
+
+
+# --- approximate answers ------------------------------------------------------------------------
+
+
+def approx_distinct_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return X.approx_distinct_crashes(units)
+
+
+def approx_distinct_vins_per_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return X.approx_distinct_vins_per_make(units)
+
+
+def approx_age_quartiles_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return X.approx_age_quartiles_by_severity(persons)
+
+
+def approx_heavy_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return X.approx_heavy_vins(units)
+
+
+def stratified_unit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _raw(spark, tables_dir, "units")
+    return X.stratified_unit_sample(units)
