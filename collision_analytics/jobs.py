@@ -18,6 +18,7 @@ from collision_analytics.plans import approximate as X
 from collision_analytics.plans import profiles as P
 from collision_analytics.plans import quality as Q
 from collision_analytics.plans import report as R
+from collision_analytics.plans import risk_model as M
 from collision_analytics.plans import vehicles as V
 from collision_analytics.sources import tables as T
 from collision_analytics.sources.csv import read_csv_text, write_csv
@@ -400,3 +401,13 @@ def approx_heavy_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_unit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     (units,) = _raw(spark, tables_dir, "units")
     return X.stratified_unit_sample(units)
+
+
+# --- model --------------------------------------------------------------------------------------
+
+
+def fatal_unit_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the unit death-risk model on most crashes and score every unit."""
+    workspace.shared_dir(spark)
+    units, persons = _typed(spark, tables_dir, "units", "persons")
+    return M.fatal_unit_risk_model(units, persons)
