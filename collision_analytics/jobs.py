@@ -10,7 +10,6 @@ streaming sinks) keep them in a fresh folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from collision_analytics import workspace
 from collision_analytics.plans import analyses as A
@@ -21,7 +20,7 @@ from collision_analytics.plans import report as R
 from collision_analytics.plans import risk_model as M
 from collision_analytics.plans import vehicles as V
 from collision_analytics.sources import tables as T
-from collision_analytics.sources.csv import read_csv_text, write_csv
+from collision_analytics.sources.csv import csv_round_trip as csv_round_trip_of
 
 
 def _typed(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -165,19 +164,15 @@ def numeric_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def units_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write loadable units (typed) and quarantined rows to two tables; return the quarantine."""
     (units,) = _raw(spark, tables_dir, "units")
-    out = workspace.run_dir(spark, "units_quarantine")
-    clean, quarantine = Q.split_units(units)
-    clean.write.mode("overwrite").parquet(f"{out}/units")
-    quarantine.write.mode("overwrite").parquet(f"{out}/units_quarantine")
-    return spark.read.parquet(f"{out}/units_quarantine")
+    _, quarantine = Q.write_units_split(units, workspace.run_dir(spark, "units_quarantine"))
+    return spark.read.parquet(quarantine)
 
 
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write units as headed CSV and read it back by header name with the declared types."""
     (units,) = _raw(spark, tables_dir, "units")
     path = f"{workspace.run_dir(spark, 'csv_round_trip')}/units.csv"
-    write_csv(units, path)
-    return T.load_units(read_csv_text(spark, path))
+    return csv_round_trip_of(units, path, T.load_units)
 
 
 def duplicate_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,22 +182,7 @@ def duplicate_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each table with exact repeats removed; report rows read and written."""
     out = workspace.run_dir(spark, "deduplicate_tables")
-    raw = T.read_raw_tables(spark, tables_dir)
-    parts = []
-    for name, df in raw.items():
-        target = f"{out}/{name}.parquet"
-        Q.deduplicated(df).write.mode("overwrite").parquet(target)
-        rows_in = df.agg(F.count(F.lit(1)).alias("ROWS_IN"))
-        rows_out = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("ROWS_OUT"))
-        parts.append(
-            rows_in.select(F.lit(name).alias("TABLE_NAME"), "ROWS_IN").join(
-                rows_out.select(F.lit(name).alias("TABLE_NAME"), "ROWS_OUT"), ["TABLE_NAME"]
-            )
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return Q.write_deduplicated(T.read_raw_tables(spark, tables_dir), out)
 
 
 def orphan_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -615,10 +615,20 @@ FROM charges WHERE CITATION_NBR <> 'NA' GROUP BY CITATION_NBR HAVING count(*) >=
 
 
 def charge_text_variants(charges: DataFrame) -> DataFrame:
-    """Charges grouped by text folded for case and white space, with raw variant counts."""
+    """Charges grouped by text folded for case and white space, with raw variant counts.
+
+    The NULL group (no text, or only white space) has no variants.
+    """
     return (
         charges.groupBy(normalized_text("CHARGE").alias("CHARGE_NORM"))
-        .agg(_rows().alias("CHARGE_CNT"), F.count_distinct("CHARGE").alias("VARIANT_CNT"))
+        .agg(_rows().alias("CHARGE_CNT"), F.count_distinct("CHARGE").alias("_variants"))
+        .select(
+            "CHARGE_NORM",
+            "CHARGE_CNT",
+            F.when(F.col("CHARGE_NORM").isNull(), F.lit(0).cast("bigint"))
+            .otherwise(F.col("_variants"))
+            .alias("VARIANT_CNT"),
+        )
     )
 
 
@@ -634,7 +644,7 @@ _NORM_SQL = "nullif(upper(trim(regexp_replace({c}, '\\s+', ' ', 'g'))), '')"
 
 CHARGE_TEXT_VARIANTS_SQL = f"""
 SELECT {_NORM_SQL.format(c='CHARGE')} AS CHARGE_NORM, CAST(count(*) AS BIGINT) AS CHARGE_CNT,
-       CAST(count(DISTINCT CHARGE) AS BIGINT) AS VARIANT_CNT
+       CAST(CASE WHEN {_NORM_SQL.format(c='CHARGE')} IS NULL THEN 0 ELSE count(DISTINCT CHARGE) END AS BIGINT) AS VARIANT_CNT
 FROM charges GROUP BY 1
 """
 

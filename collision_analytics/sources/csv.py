@@ -46,3 +46,10 @@ def write_single_csv(
         keep = [c for c in df.columns if c not in order_by]
         one = one.sortWithinPartitions(*order_by).select(*keep)
     write_csv(one, path, mode)
+
+
+def csv_round_trip(df: DataFrame, path: str, load) -> DataFrame:
+    """Write ``df`` as headed CSV under ``path`` and read it back through ``load``
+    (a typed loader binding columns by header name)."""
+    write_csv(df, path)
+    return load(read_csv_text(df.sparkSession, path))

@@ -118,3 +118,20 @@ def test_vin_status(spark):
     df = spark.createDataFrame([(v,) for v in vins], "VIN string")
     got = [r[0] for r in df.select(vin_status("VIN")).collect()]
     assert got == ["OK", "BAD_CHECK_DIGIT", "BAD_FORMAT", "BAD_FORMAT"]
+
+
+def test_csv_round_trip_of_odd_units_equals_typed_load(spark, tables_odd):
+    back = jobs.csv_round_trip(spark, tables_odd).collect()
+    direct = jobs.load_units(spark, tables_odd).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, direct), key=repr)
+
+
+def test_deduplicated_copies_rerun_to_the_same_rows(spark, tables_odd):
+    from collision_analytics.plans.quality import write_deduplicated
+    from collision_analytics.sources.tables import read_raw_tables
+
+    first_dir = workspace.run_dir(spark, "test_dedup")
+    first = {r.TABLE_NAME: (r.ROWS_IN, r.ROWS_OUT) for r in write_deduplicated(read_raw_tables(spark, tables_odd), first_dir).collect()}
+    again = {r.TABLE_NAME: (r.ROWS_IN, r.ROWS_OUT) for r in write_deduplicated(read_raw_tables(spark, first_dir), workspace.run_dir(spark, "test_dedup")).collect()}
+    assert all(first[t][1] <= first[t][0] for t in first)
+    assert {t: (first[t][1], first[t][1]) for t in first} == again
