@@ -76,13 +76,17 @@ FROM (SELECT DISTINCT CRASH_ID FROM persons
 def charged_motorcycle_crashes(
     units: DataFrame, charges: DataFrame, body_styles: Sequence[str] = ("MOTORCYCLE",)
 ) -> DataFrame:
-    """Distinct crashes with a unit of one of ``body_styles`` and any charge in the same crash."""
-    kept = having_match(
-        units.where(F.col("VEH_BODY_STYL_ID").isin(list(body_styles))).select("CRASH_ID"),
-        charges,
-        ["CRASH_ID"],
+    """Distinct crashes with a unit of one of ``body_styles`` and any charge in the same crash.
+
+    Both sides are cut to distinct crash ids before the semi join, so a crash
+    with many units or charges is one row on each side.
+    """
+    crashes = (
+        units.where(F.col("VEH_BODY_STYL_ID").isin(list(body_styles)) & F.col("CRASH_ID").isNotNull())
+        .select("CRASH_ID")
+        .distinct()
     )
-    return distinct_count(kept, "CRASH_ID", "CRASH_CNT")
+    return having_match(crashes, charges, ["CRASH_ID"]).agg(F.count(F.lit(1)).alias("CRASH_CNT"))
 
 
 def two_wheeler_charged_crashes(units: DataFrame, charges: DataFrame) -> DataFrame:
@@ -311,8 +315,8 @@ def insured_severe_crashes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Distinct crashes (NULL as one) with an insured unit damaged at level 5 or worse
     whose crash has no damages row, or has one with no property named.
 
-    Damages are reduced to one flag per crash before the join, so a crash
-    with many damage items does not repeat its units.
+    Units are reduced to their distinct crash ids and damages to one flag
+    per crash before the join, so neither side repeats a crash.
     """
     severe = units.where(
         (
@@ -320,7 +324,7 @@ def insured_severe_crashes(units: DataFrame, damages: DataFrame) -> DataFrame:
             | F.col("VEH_DMAG_SCL_2_ID").isin(list(SEVERE_DAMAGE))
         )
         & F.col("FIN_RESP_TYPE_ID").isin(list(LIABILITY_INSURANCE))
-    ).select("CRASH_ID")
+    ).select("CRASH_ID").distinct()
     flags = (
         damages.where(F.col("CRASH_ID").isNotNull())
         .groupBy("CRASH_ID")
@@ -329,7 +333,7 @@ def insured_severe_crashes(units: DataFrame, damages: DataFrame) -> DataFrame:
     kept = severe.join(flags, ["CRASH_ID"], "left").where(
         F.coalesce(F.col("_has_blank"), F.lit(True))
     )
-    return distinct_count(kept, "CRASH_ID", "CRASH_CNT")
+    return kept.agg(F.count(F.lit(1)).alias("CRASH_CNT"))
 
 
 INSURED_SEVERE_CRASHES_SQL = f"""

@@ -570,11 +570,14 @@ def licence_type_charge_rates(persons: DataFrame, charges: DataFrame) -> DataFra
         charges.where(F.col("CRASH_ID").isNotNull()).select(*keys).distinct()
         .withColumn("_charged", F.lit(True))
     )
+    per_person = persons.groupBy(*keys, "DRVR_LIC_TYPE_ID").agg(_rows().alias("_n"))
     return (
-        persons.select(*keys, "DRVR_LIC_TYPE_ID")
-        .join(charged_keys, keys, "left")
+        per_person.join(charged_keys, keys, "left")
         .groupBy("DRVR_LIC_TYPE_ID")
-        .agg(_rows().alias("PERSON_CNT"), _count_if(F.col("_charged")).alias("CHARGED_CNT"))
+        .agg(
+            F.sum("_n").cast("bigint").alias("PERSON_CNT"),
+            F.coalesce(F.sum(F.when(F.col("_charged"), F.col("_n"))), F.lit(0)).cast("bigint").alias("CHARGED_CNT"),
+        )
         .withColumn("CHARGED_SHARE", F.col("CHARGED_CNT") / F.col("PERSON_CNT"))
     )
 
