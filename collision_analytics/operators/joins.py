@@ -26,6 +26,34 @@ def having_match(
     return left.join(keys, on, "left_anti" if negate else "left_semi")
 
 
+def having_match_split(
+    left: DataFrame, right: DataFrame, on: Sequence[str], negate: bool = False
+) -> DataFrame:
+    """``having_match`` for a left side that keeps all its rows and may hold hot keys.
+
+    Left rows whose key holds a large share of the left side (at most a
+    few thousand such keys, see ``operators.skew``) are matched against a
+    broadcast of the right side's matching keys, locally in every task;
+    all other rows take the shuffle join.  Results equal ``having_match``.
+    """
+    from collision_analytics.operators.skew import hot_keys
+
+    on = list(on)
+    key = F.struct(*on) if len(on) > 1 else F.col(on[0])
+    cond = None
+    for k in on:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    how = "left_anti" if negate else "left_semi"
+    keyed = left.withColumn("_key", key)
+    right_keys = right.select(*on).where(cond).distinct().select(key.alias("_key"))
+    hot = F.broadcast(hot_keys(keyed, "_key"))
+    hot_right = F.broadcast(right_keys.join(hot, ["_key"], "left_semi"))
+    hot_rows = keyed.join(hot, ["_key"], "left_semi").join(hot_right, ["_key"], how)
+    cold_rows = keyed.join(hot, ["_key"], "left_anti").join(right_keys, ["_key"], how)
+    return hot_rows.unionByName(cold_rows).drop("_key")
+
+
 def in_top_values(df: DataFrame, column: str, top: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a value of the one-column list ``top``.
 
