@@ -391,3 +391,21 @@ def fatal_unit_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     workspace.shared_dir(spark)
     units, persons = _typed(spark, tables_dir, "units", "persons")
     return M.fatal_unit_risk_model(units, persons)
+
+
+# --- further views --------------------------------------------------------------------------------
+
+
+def repeat_charged_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    units, charges = _typed(spark, tables_dir, "units", "charges")
+    return P.repeat_charged_vins(units, charges)
+
+
+def severe_crash_owner_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (units,) = _typed(spark, tables_dir, "units")
+    return P.severe_crash_owner_zips(units)
+
+
+def licence_class_injury_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (persons,) = _typed(spark, tables_dir, "persons")
+    return P.licence_class_injury_rates(persons)

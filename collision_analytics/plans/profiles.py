@@ -656,3 +656,92 @@ SELECT {_NORM_SQL.format(c='DAMAGED_PROPERTY')} AS PROPERTY_NORM, CAST(count(*)
        CAST(count(DISTINCT CRASH_ID) AS BIGINT) AS CRASH_CNT
 FROM damages GROUP BY 1
 """
+
+
+# --- further views of the same records -----------------------------------------------------------
+
+
+def repeat_charged_vins(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """Vehicles (VIN) whose own unit drew charges in two or more distinct crashes.
+
+    Charges attach to the unit by crash and unit number.  Charges are first
+    counted per unit, units reduced to one row per (crash, unit, VIN), and
+    the reduced sides joined, so neither a busy crash nor a VIN carried by
+    many units becomes a skewed join key.
+    """
+    keys = ["CRASH_ID", "UNIT_NBR"]
+    charged = charges.where(F.col("CRASH_ID").isNotNull()).groupBy(*keys).agg(_rows().alias("_c"))
+    vehicles = (
+        units.where(F.col("CRASH_ID").isNotNull() & F.col("VIN").isNotNull())
+        .groupBy(*keys, "VIN")
+        .agg(_rows().alias("_u"))
+    )
+    return (
+        vehicles.join(charged, keys)
+        .groupBy("VIN")
+        .agg(
+            F.count_distinct("CRASH_ID").alias("CRASH_CNT"),
+            F.sum(F.col("_c") * F.col("_u")).cast("bigint").alias("CHARGE_CNT"),
+        )
+        .where(F.col("CRASH_CNT") >= 2)
+    )
+
+
+REPEAT_CHARGED_VINS_SQL = """
+SELECT u.VIN, CAST(count(DISTINCT u.CRASH_ID) AS BIGINT) AS CRASH_CNT, CAST(count(*) AS BIGINT) AS CHARGE_CNT
+FROM units u JOIN charges c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR
+WHERE u.VIN IS NOT NULL
+GROUP BY u.VIN HAVING count(DISTINCT u.CRASH_ID) >= 2
+"""
+
+
+def severe_crash_owner_zips(units: DataFrame, top: int = 3) -> DataFrame:
+    """Per registration state, the owner ZIPs with the most crashes involving an injury or
+    death on a unit of that state and ZIP, ranked within the state (ties share a rank).
+
+    Units are reduced to distinct (state, ZIP, crash) before counting; the
+    per-state ranking runs over one row per (state, ZIP) and keeps ranks up
+    to ``top``, trimmed per partition before the rows of a state meet.
+    """
+    severe = (F.col("TOT_INJRY_CNT") > 0) | (F.col("DEATH_CNT") > 0)
+    per_zip = (
+        units.where(severe & F.col("CRASH_ID").isNotNull() & F.col("OWNR_ZIP").isNotNull()
+                    & (F.col("OWNR_ZIP") != "NA"))
+        .select("VEH_LIC_STATE_ID", "OWNR_ZIP", "CRASH_ID")
+        .distinct()
+        .groupBy("VEH_LIC_STATE_ID", "OWNR_ZIP")
+        .agg(_rows().alias("CRASH_CNT"))
+    )
+    window = Window.partitionBy("VEH_LIC_STATE_ID").orderBy(F.col("CRASH_CNT").desc())
+    return per_zip.withColumn("RANK", F.rank().over(window)).where(F.col("RANK") <= top)
+
+
+SEVERE_CRASH_OWNER_ZIPS_SQL = f"""
+SELECT * FROM (
+  SELECT VEH_LIC_STATE_ID, OWNR_ZIP, CRASH_CNT,
+         CAST(rank() OVER (PARTITION BY VEH_LIC_STATE_ID ORDER BY CRASH_CNT DESC) AS INTEGER) AS RANK
+  FROM (SELECT VEH_LIC_STATE_ID, OWNR_ZIP, CAST(count(DISTINCT CRASH_ID) AS BIGINT) AS CRASH_CNT FROM units
+        WHERE ({num('TOT_INJRY_CNT')} > 0 OR {num('DEATH_CNT')} > 0) AND CRASH_ID IS NOT NULL
+          AND OWNR_ZIP IS NOT NULL AND OWNR_ZIP <> 'NA'
+        GROUP BY VEH_LIC_STATE_ID, OWNR_ZIP) z) r
+WHERE RANK <= 3
+"""
+
+
+def licence_class_injury_rates(persons: DataFrame) -> DataFrame:
+    """Per driver-licence class: persons, injured and killed persons and their rates."""
+    return (
+        _outcomes_by(persons, "DRVR_LIC_CLS_ID")
+        .withColumn("INJURED_RATE", F.col("INJURED_CNT") / F.col("PERSON_CNT"))
+        .withColumn("KILLED_RATE", F.col("KILLED_CNT") / F.col("PERSON_CNT"))
+    )
+
+
+LICENCE_CLASS_INJURY_RATES_SQL = f"""
+SELECT DRVR_LIC_CLS_ID, CAST(count(*) AS BIGINT) AS PERSON_CNT,
+       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({_sql_list(INJURED_SEVERITIES)})) AS BIGINT) AS INJURED_CNT,
+       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS BIGINT) AS KILLED_CNT,
+       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({_sql_list(INJURED_SEVERITIES)})) / count(*) AS INJURED_RATE,
+       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') / count(*) AS KILLED_RATE
+FROM persons GROUP BY DRVR_LIC_CLS_ID
+"""
