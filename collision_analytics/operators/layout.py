@@ -1,0 +1,18 @@
+"""Physical layout helpers for iterative work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def at_least_one_partition_per_core(df: DataFrame) -> DataFrame:
+    """``df`` unchanged when it has a partition per core, else spread evenly over the cores.
+
+    Large inputs arrive in many partitions and are left alone.  Small or
+    single-file inputs would otherwise keep every pass of an iterative
+    algorithm (model training) on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
