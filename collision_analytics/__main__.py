@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from collision_analytics import jobs
 from collision_analytics.plans.report import run_report_job
+from collision_analytics.sources.owned import replace_output
 from collision_analytics.sources.tables import load_tables
 
 
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     result = job(spark, args.tables)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        replace_output(spark, args.output, result.write.mode("overwrite").parquet)
     else:
         result.show(50, truncate=False)
     return 0

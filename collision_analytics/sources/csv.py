@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from collision_analytics.sources.owned import replace_output
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,8 +30,15 @@ def read_csv_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
-    """Write ``df`` as headed CSV part files (one per partition) under ``path``."""
-    df.write.mode(mode).options(**{**CSV_OPTIONS, **options}).csv(path)
+    """Write ``df`` as headed CSV part files (one per partition) under ``path``.
+
+    Overwriting replaces only a folder this library wrote (see ``owned``).
+    """
+    writer = df.write.mode(mode).options(**{**CSV_OPTIONS, **options})
+    if mode == "overwrite":
+        replace_output(df.sparkSession, path, writer.csv)
+    else:
+        writer.csv(path)
 
 
 def write_single_csv(

@@ -16,6 +16,7 @@ from collision_analytics import schemas
 from collision_analytics.plans.analyses import male_fatality_crashes
 from collision_analytics.plans.quality import quarantine_reason
 from collision_analytics.plans.report import crash_report, write_report
+from collision_analytics.sources.owned import replace_output
 from collision_analytics.sources.tables import LOADERS, load_persons, load_units
 from collision_analytics.streaming.sources import arrivals, raw_schema
 
@@ -47,10 +48,10 @@ def male_fatality_crash_count(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        replace_output(spark, output, batch.write.mode("overwrite").parquet)
 
     no_rows = load_persons(spark.createDataFrame([], raw_schema("persons")))
-    male_fatality_crashes(no_rows).write.mode("ignore").parquet(output)
+    replace_output(spark, output, male_fatality_crashes(no_rows).write.mode("ignore").parquet)
     query = _start(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -74,7 +75,7 @@ def colour_counts(
     counts = units.groupBy("VEH_COLOR_ID").agg(F.count(F.lit(1)).alias("UNIT_CNT"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        replace_output(spark, output, batch.write.mode("overwrite").parquet)
 
     query = _start(
         counts.writeStream.outputMode("complete")
@@ -169,9 +170,8 @@ def report_refresh(
     rewrite sees every batch stored before it.
     """
     for table in schemas.TABLE_NAMES:
-        spark.createDataFrame([], raw_schema(table)).withColumn(
-            "_batch", F.lit(None).cast("long")
-        ).write.mode("ignore").partitionBy("_batch").parquet(f"{store}/{table}")
+        empty = spark.createDataFrame([], raw_schema(table)).withColumn("_batch", F.lit(None).cast("long"))
+        replace_output(spark, f"{store}/{table}", empty.write.mode("ignore").partitionBy("_batch").parquet)
 
     turn = threading.Lock()
     latest: dict[str, DataFrame] = {}
@@ -188,13 +188,13 @@ def report_refresh(
     def sink_for(table: str):
         def publish(batch: DataFrame, batch_id: int) -> None:
             with turn:
-                (
+                writer = (
                     batch.withColumn("_batch", F.lit(batch_id).cast("long"))
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy("_batch")
-                    .parquet(f"{store}/{table}")
                 )
+                replace_output(spark, f"{store}/{table}", writer.parquet)
                 refresh()
 
         return publish

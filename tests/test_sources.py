@@ -135,3 +135,21 @@ def test_deduplicated_copies_rerun_to_the_same_rows(spark, tables_odd):
     again = {r.TABLE_NAME: (r.ROWS_IN, r.ROWS_OUT) for r in write_deduplicated(read_raw_tables(spark, first_dir), workspace.run_dir(spark, "test_dedup")).collect()}
     assert all(first[t][1] <= first[t][0] for t in first)
     assert {t: (first[t][1], first[t][1]) for t in first} == again
+
+
+def test_writers_replace_only_their_own_folders(spark):
+    from collision_analytics.sources.owned import ForeignOutputError
+
+    base = workspace.run_dir(spark, "test_owned")
+    foreign = os.path.join(base, "foreign.csv")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("not ours")
+    df = spark.createDataFrame([(1, "a", "x")], "ANALYSIS_NO int, Analysis_Description string, Result string")
+    with pytest.raises(ForeignOutputError):
+        write_single_csv(df, foreign, order_by=["ANALYSIS_NO"])
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(base, "ours.csv")
+    write_single_csv(df, ours, order_by=["ANALYSIS_NO"])
+    write_single_csv(df, ours, order_by=["ANALYSIS_NO"])
+    assert [r.Result for r in read_csv_text(spark, ours).collect()] == ["x"]
