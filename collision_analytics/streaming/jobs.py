@@ -210,6 +210,8 @@ def report_refresh(
     ]
     for q in queries:
         q.awaitTermination()
-    with turn:
-        refresh()
+    if "report" not in latest:
+        # Nothing arrived in this run (a restart with no new files): report what is stored.
+        with turn:
+            refresh()
     return latest["report"]
