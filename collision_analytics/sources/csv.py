@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from collision_analytics.sources.owned import replace_output
+from collision_analytics.sources.tables import LOAD_UNITS_SQL
 
 CSV_OPTIONS = {
     "header": "true",
@@ -62,3 +63,7 @@ def csv_round_trip(df: DataFrame, path: str, load) -> DataFrame:
     (a typed loader binding columns by header name)."""
     write_csv(df, path)
     return load(read_csv_text(df.sparkSession, path))
+
+
+# The round trip of the units table reads back exactly the typed load of the original.
+CSV_ROUND_TRIP_SQL = LOAD_UNITS_SQL

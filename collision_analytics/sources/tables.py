@@ -113,3 +113,28 @@ def load_tables(
     """The extracts under ``tables_dir``, typed.  Each file listing is taken once here."""
     raw = read_raw_tables(spark, tables_dir, names)
     return {name: LOADERS[name](df) for name, df in raw.items()}
+
+
+def _load_sql(table: str) -> str:
+    """Reference SQL of a typed load over the raw extract (DuckDB)."""
+    from collision_analytics.plans.sql_text import dec, num
+
+    cols = []
+    for name, kind in schemas.LAYOUTS[table]:
+        if name in schemas.KEY_COLUMNS or kind == schemas.STRING:
+            cols.append(name)
+        elif kind == schemas.INT:
+            cols.append(f"{num(name)} AS {name}")
+        elif kind == schemas.DOUBLE:
+            cols.append(f"{dec(name)} AS {name}")
+        else:
+            cols.append(f"try_strptime({name}, '%Y-%m-%d %H:%M:%S') AS {name}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+LOAD_PERSONS_SQL = _load_sql("persons")
+LOAD_UNITS_SQL = _load_sql("units")
+LOAD_CHARGES_SQL = _load_sql("charges")
+LOAD_DAMAGES_SQL = _load_sql("damages")
+LOAD_RESTRICTIONS_SQL = _load_sql("restrictions")
+LOAD_ENDORSEMENTS_SQL = _load_sql("endorsements")
