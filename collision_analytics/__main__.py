@@ -1,11 +1,14 @@
 """Command line: run the crash report, or any single query, over a folder of extracts.
 
-    python -m collision_analytics report --tables DIR --output DIR
+    python -m collision_analytics report --tables DIR --output DIR [--format csv]
+    python -m collision_analytics report --table persons=PATH ... --output DIR
     python -m collision_analytics query NAME --tables DIR [--output DIR]
 
 ``--tables`` holds ``persons``, ``units``, ``charges``, ``damages``,
-``restrictions`` and ``endorsements`` as ``<name>.parquet``.  A query's
-result is printed, or written as Parquet under ``--output``.
+``restrictions`` and ``endorsements`` as ``<name>.parquet`` (or
+``<name>.csv`` with ``--format csv``); ``--table NAME=PATH`` names each
+extract's file or folder instead.  A query's result is printed, or
+written as Parquet under ``--output``.
 """
 
 from __future__ import annotations
@@ -18,14 +21,16 @@ from pyspark.sql import SparkSession
 from collision_analytics import jobs
 from collision_analytics.plans.report import run_report_job
 from collision_analytics.sources.owned import replace_output
-from collision_analytics.sources.tables import load_tables
+from collision_analytics.sources.tables import load_table_paths, load_tables
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="collision_analytics")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="answer the eight analyses and write the CSV report")
-    rep.add_argument("--tables", required=True)
+    rep.add_argument("--tables")
+    rep.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    rep.add_argument("--table", action="append", default=[], metavar="NAME=PATH")
     rep.add_argument("--output", required=True)
     rep.add_argument("--persist-inputs", action="store_true")
     one = sub.add_parser("query", help="run one query")
@@ -36,7 +41,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("collision-analytics").getOrCreate()
     if args.command == "report":
-        report = run_report_job(load_tables(spark, args.tables), args.output, persist_inputs=args.persist_inputs)
+        if args.table:
+            tables = load_table_paths(spark, dict(item.split("=", 1) for item in args.table))
+        elif args.tables:
+            tables = load_tables(spark, args.tables, suffix=f".{args.format}")
+        else:
+            parser.error("give --tables DIR or one --table NAME=PATH per table")
+        report = run_report_job(tables, args.output, persist_inputs=args.persist_inputs)
         report.orderBy("ANALYSIS_NO").show(truncate=False)
         return 0
     job = getattr(jobs, args.name, None)

@@ -11,7 +11,7 @@ pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -101,20 +101,31 @@ LOADERS = {
 
 
 def read_raw_tables(
-    spark: SparkSession, tables_dir: str, names: Iterable[str] = schemas.TABLE_NAMES
+    spark: SparkSession,
+    tables_dir: str,
+    names: Iterable[str] = schemas.TABLE_NAMES,
+    suffix: str = ".parquet",
 ) -> dict[str, DataFrame]:
-    """The raw extracts ``<tables_dir>/<name>.parquet`` as delivered."""
-    return {name: read_extract(spark, table_path(tables_dir, name)) for name in names}
+    """The raw extracts ``<tables_dir>/<name><suffix>`` as delivered (``.parquet`` or ``.csv``)."""
+    return {name: read_extract(spark, table_path(tables_dir, name, suffix)) for name in names}
 
 
 def load_tables(
-    spark: SparkSession, tables_dir: str, names: Iterable[str] = schemas.TABLE_NAMES
+    spark: SparkSession,
+    tables_dir: str,
+    names: Iterable[str] = schemas.TABLE_NAMES,
+    suffix: str = ".parquet",
 ) -> dict[str, DataFrame]:
     """The extracts under ``tables_dir``, typed.  Each file listing is taken once here."""
-    raw = read_raw_tables(spark, tables_dir, names)
+    raw = read_raw_tables(spark, tables_dir, names, suffix)
     return {name: LOADERS[name](df) for name, df in raw.items()}
 
 
+def load_table_paths(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Typed tables from one path per table name (Parquet, or CSV when the path ends in .csv)."""
+    return {name: LOADERS[name](read_extract(spark, path)) for name, path in paths.items()}
+
+
 def _load_sql(table: str) -> str:
     """Reference SQL of a typed load over the raw extract (DuckDB)."""
     from collision_analytics.plans.sql_text import dec, num

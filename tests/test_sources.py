@@ -153,3 +153,30 @@ def test_writers_replace_only_their_own_folders(spark):
     write_single_csv(df, ours, order_by=["ANALYSIS_NO"])
     write_single_csv(df, ours, order_by=["ANALYSIS_NO"])
     assert [r.Result for r in read_csv_text(spark, ours).collect()] == ["x"]
+
+
+def test_report_from_csv_extracts_equals_report_from_parquet(spark, tables_small):
+    from collision_analytics.sources.tables import load_tables, read_raw_tables
+
+    folder = workspace.run_dir(spark, "test_csv_report")
+    for name, df in read_raw_tables(spark, tables_small).items():
+        write_csv(df, f"{folder}/{name}.csv")
+    from_csv = R.crash_report(load_tables(spark, folder, suffix=".csv")).collect()
+    from_parquet = R.crash_report(load_tables(spark, tables_small)).collect()
+    assert sorted(map(tuple, from_csv)) == sorted(map(tuple, from_parquet))
+
+
+def test_csv_rows_shorter_or_longer_than_the_header(spark):
+    from collision_analytics.sources.tables import load_damages, read_extract
+
+    folder = workspace.run_dir(spark, "test_csv_edges")
+    os.makedirs(f"{folder}/damages.csv")
+    # Invented extract: a short row, a long row, a quoted comma and an NA crash id.
+    with open(f"{folder}/damages.csv/part-0.csv", "w") as fh:
+        fh.write('DAMAGED_PROPERTY,CRASH_ID\n"SIGN, ""STOP""",01\nFENCE\nPOLE,3,extra\nNONE,NA\n')
+    rows = sorted(map(tuple, load_damages(read_extract(spark, f"{folder}/damages.csv")).collect()), key=repr)
+    assert rows == sorted([(1, 'SIGN, "STOP"'), (None, "FENCE"), (3, "POLE"), (None, "NONE")], key=repr)
+    os.makedirs(f"{folder}/empty.csv")
+    with open(f"{folder}/empty.csv/part-0.csv", "w") as fh:
+        fh.write("CRASH_ID,DAMAGED_PROPERTY\n")
+    assert load_damages(read_extract(spark, f"{folder}/empty.csv")).count() == 0
