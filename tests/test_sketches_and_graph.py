@@ -99,11 +99,11 @@ def _union_find(pairs):
     return {m: (min(ms), len(ms)) for ms in members.values() for m in ms}
 
 
-def test_vin_groups_match_union_find(spark, tables_small):
-    pairs = duckdb.sql(
-        f"SELECT CRASH_ID, VIN FROM {_units(tables_small)} WHERE CRASH_ID IS NOT NULL"
-    ).fetchall()
-    got = {r.CRASH_ID: (r.GROUP_ID, r.GROUP_SIZE) for r in jobs.vin_linked_crash_groups(spark, tables_small).collect()}
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_vin_groups_match_union_find(spark, request, which):
+    tables = request.getfixturevalue(which)
+    pairs = duckdb.sql(f"SELECT CRASH_ID, VIN FROM {_units(tables)} WHERE CRASH_ID IS NOT NULL").fetchall()
+    got = {r.CRASH_ID: (r.GROUP_ID, r.GROUP_SIZE) for r in jobs.vin_linked_crash_groups(spark, tables).collect()}
     assert got == _union_find(pairs)
 
 
