@@ -207,7 +207,7 @@ def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw extracts ``<tables_dir>/<name><suffix>`` as delivered (``.parquet`` or ``.csv``)."""
+    """Per table: rows, distinct rows (NULL equal to NULL) and repeated rows."""
     return Q.duplicate_row_audit(T.read_raw_tables(spark, tables_dir))
 
 
@@ -218,7 +218,7 @@ def deduplicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw extracts ``<tables_dir>/<name><suffix>`` as delivered (``.parquet`` or ``.csv``)."""
+    """Per dependent table: rows and distinct crashes whose crash has no unit, and rows with a NULL crash id."""
     return Q.orphan_records(T.read_raw_tables(spark, tables_dir))
 
 
@@ -241,7 +241,7 @@ def unit_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw extracts ``<tables_dir>/<name><suffix>`` as delivered (``.parquet`` or ``.csv``)."""
+    """Per table and column: rows, NULLs, NA texts, values with edge blanks and distinct values."""
     return Q.column_profile(T.read_raw_tables(spark, tables_dir))
 
 
