@@ -37,3 +37,29 @@ def test_split_lookup_join_keeps_every_row(spark):
     hot = hot_keys(big, "k", share=0.5)
     joined = split_lookup_join(big, lookup, "k", hot)
     assert _bag(joined.groupBy("k", "name").agg(F.count(F.lit(1)))) == [(1, "one", 1000), (2, "two", 1)]
+
+
+def test_pair_counts_with_one_crash_holding_a_third_of_the_rows(spark):
+    from collections import Counter
+
+    from collision_analytics.operators.counting import grouped_pair_count
+
+    # Invented rows: crash 1 holds a third of units and persons, with repeats and NULL ids around.
+    units = [(1, f"S{i % 4}") for i in range(600)] + [(c, f"S{c % 3}") for c in range(2, 1200)] + [(None, "S0")] * 5
+    persons = [(1, f"E{i % 5}") for i in range(500)] + [(c, "E1") for c in range(2, 1000)] + [(None, "E0")] * 5
+    u = spark.createDataFrame(units, "CRASH_ID long, STYLE string")
+    p = spark.createDataFrame(persons, "CRASH_ID long, ETH string")
+    got = {(r.STYLE, r.ETH): r.N for r in grouped_pair_count([(u, ["STYLE"]), (p, ["ETH"])], ["CRASH_ID"], "N").collect()}
+    want = Counter()
+    by_crash = {}
+    for c, e in persons:
+        if c is not None:
+            by_crash.setdefault(c, []).append(e)
+    for c, s in units:
+        for e in by_crash.get(c, []) if c is not None else []:
+            want[(s, e)] += 1
+    assert got == dict(want)
+    plan = grouped_pair_count([(u, ["STYLE"]), (p, ["ETH"])], ["CRASH_ID"], "N")._jdf.queryExecution().optimizedPlan().toString()
+    # Both sides are aggregated per (crash, value) below the join.
+    join_at = plan.index("Join Inner")
+    assert plan.count("Aggregate [CRASH_ID", join_at) >= 2
