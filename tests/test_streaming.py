@@ -68,3 +68,16 @@ def test_report_refresh_ends_equal_to_batch_report(spark, tables_small):
     want = crash_report(load_tables(spark, tables_small)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
     assert os.path.isdir(f"{run}/report/crash_analysis_report.csv")
+
+
+def test_charges_ingest_resumes_without_repeating_rows(spark, tables_odd):
+    run = workspace.run_dir(spark, "test_stream_charges_restart")
+    charges = spark.read.parquet(f"{tables_odd}/charges.parquet")
+    half = F.pmod(F.xxhash64(*charges.columns), F.lit(2))
+    charges.where(half == 0).write.parquet(f"{run}/in/a")
+    first = S.charges_ingest(spark, f"{run}/in/*", f"{run}/out", f"{run}/ck").count()
+    # The second arrival repeats every row of the first and adds the rest.
+    charges.write.parquet(f"{run}/in/b")
+    final = S.charges_ingest(spark, f"{run}/in/*", f"{run}/out", f"{run}/ck").collect()
+    assert first == charges.where(half == 0).distinct().count()
+    assert as_multiset(final) == as_multiset(charges.distinct().collect())
