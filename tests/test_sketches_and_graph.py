@@ -7,7 +7,6 @@ import math
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from collision_analytics import jobs
 from collision_analytics.operators.graph import bipartite_components

@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from collision_analytics import jobs, schemas, workspace
 from collision_analytics.functions.text import normalized_text, whole_number
