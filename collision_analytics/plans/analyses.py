@@ -29,7 +29,7 @@ from collision_analytics.operators.ranking import (
     rank_band,
     top_k,
 )
-from collision_analytics.plans.sql_text import num
+from collision_analytics.plans.sql_text import num, quoted_list
 
 # Ethnicity labels that stand for "not known" and are never a candidate group.
 ETHNICITY_PLACEHOLDERS = ("UNKNOWN", "OTHER", "NA")
@@ -47,10 +47,6 @@ LIABILITY_INSURANCE = ("PROOF OF LIABILITY INSURANCE", "LIABILITY INSURANCE POLI
 LICENSED_TYPES = ("DRIVER LICENSE", "COMMERCIAL DRIVER LIC.")
 
 
-def _sql_list(values: Sequence[str]) -> str:
-    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
-
-
 # --- 1. Crashes in which a male died -------------------------------------------------
 
 
@@ -225,8 +221,8 @@ _ETHNICITY_PAIRS_SQL = f"""
 WITH pairs AS (
   SELECT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, count(*) AS PAIR_CNT
   FROM persons p JOIN units u ON p.CRASH_ID = u.CRASH_ID
-  WHERE p.PRSN_ETHNICITY_ID NOT IN ({_sql_list(ETHNICITY_PLACEHOLDERS)})
-    AND u.VEH_BODY_STYL_ID NOT IN ({_sql_list(BODY_STYLE_PLACEHOLDERS)})
+  WHERE p.PRSN_ETHNICITY_ID NOT IN ({quoted_list(ETHNICITY_PLACEHOLDERS)})
+    AND u.VEH_BODY_STYL_ID NOT IN ({quoted_list(BODY_STYLE_PLACEHOLDERS)})
     AND NOT contains(u.VEH_BODY_STYL_ID, 'OTHER')
   GROUP BY u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID)
 """
@@ -283,7 +279,7 @@ def alcohol_driver_zips(persons: DataFrame, units: DataFrame) -> DataFrame:
 
 _ALCOHOL_FILTER_SQL = f"""
 p.DRVR_ZIP IS NOT NULL
-AND u.VEH_BODY_STYL_ID IN ({_sql_list(CAR_BODY_STYLES)})
+AND u.VEH_BODY_STYL_ID IN ({quoted_list(CAR_BODY_STYLES)})
 AND (contains(lower(u.CONTRIB_FACTR_1_ID), 'alcohol') OR contains(lower(u.CONTRIB_FACTR_2_ID), 'alcohol'))
 """
 
@@ -340,8 +336,8 @@ INSURED_SEVERE_CRASHES_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS CRASH_CNT FROM (
   SELECT DISTINCT u.CRASH_ID FROM units u LEFT JOIN damages d ON u.CRASH_ID = d.CRASH_ID
   WHERE d.DAMAGED_PROPERTY IS NULL
-    AND (u.VEH_DMAG_SCL_1_ID IN ({_sql_list(SEVERE_DAMAGE)}) OR u.VEH_DMAG_SCL_2_ID IN ({_sql_list(SEVERE_DAMAGE)}))
-    AND u.FIN_RESP_TYPE_ID IN ({_sql_list(LIABILITY_INSURANCE)})) t
+    AND (u.VEH_DMAG_SCL_1_ID IN ({quoted_list(SEVERE_DAMAGE)}) OR u.VEH_DMAG_SCL_2_ID IN ({quoted_list(SEVERE_DAMAGE)}))
+    AND u.FIN_RESP_TYPE_ID IN ({quoted_list(LIABILITY_INSURANCE)})) t
 """
 
 
@@ -416,7 +412,7 @@ WITH tc AS ({TOP_COLOURS_SQL}), ts AS ({TOP_OFFENCE_STATES_SQL})
 SELECT u.VEH_MAKE_ID, CAST(count(*) AS BIGINT) AS OFFENCE_CNT
 FROM units u JOIN charges c ON u.CRASH_ID = c.CRASH_ID JOIN persons p ON u.CRASH_ID = p.CRASH_ID
 WHERE contains(lower(c.CHARGE), 'speed')
-  AND p.DRVR_LIC_TYPE_ID IN ({_sql_list(LICENSED_TYPES)})
+  AND p.DRVR_LIC_TYPE_ID IN ({quoted_list(LICENSED_TYPES)})
   AND u.VEH_COLOR_ID IN (SELECT VEH_COLOR_ID FROM tc)
   AND u.VEH_LIC_STATE_ID IN (SELECT VEH_LIC_STATE_ID FROM ts)
 GROUP BY u.VEH_MAKE_ID ORDER BY OFFENCE_CNT DESC, u.VEH_MAKE_ID ASC NULLS LAST LIMIT 5
@@ -472,7 +468,7 @@ SELECT u.VEH_MAKE_ID, CAST(count(*) AS BIGINT) AS CHARGE_CNT
 FROM charges c
 JOIN persons p ON c.CRASH_ID = p.CRASH_ID AND c.UNIT_NBR = p.UNIT_NBR AND c.PRSN_NBR = p.PRSN_NBR
 JOIN units u ON c.CRASH_ID = u.CRASH_ID AND c.UNIT_NBR = u.UNIT_NBR
-WHERE contains(lower(c.CHARGE), 'speed') AND p.DRVR_LIC_TYPE_ID IN ({_sql_list(LICENSED_TYPES)})
+WHERE contains(lower(c.CHARGE), 'speed') AND p.DRVR_LIC_TYPE_ID IN ({quoted_list(LICENSED_TYPES)})
 GROUP BY u.VEH_MAKE_ID
 """
 

@@ -16,12 +16,8 @@ from collision_analytics.functions.clock import clock_hour
 from collision_analytics.functions.text import normalized_text
 from collision_analytics.operators.counting import grouped_pair_count
 from collision_analytics.operators.joins import having_match
-from collision_analytics.plans.analyses import (
-    LIABILITY_INSURANCE,
-    TWO_WHEELER_BODY_STYLES,
-    _sql_list,
-)
-from collision_analytics.plans.sql_text import dec, num
+from collision_analytics.plans.analyses import LIABILITY_INSURANCE, TWO_WHEELER_BODY_STYLES
+from collision_analytics.plans.sql_text import dec, num, quoted_list
 
 # Injury severities that count as injured (not killed, not uninjured).
 INJURED_SEVERITIES = ("POSSIBLE INJURY", "NON-INCAPACITATING INJURY", "INCAPACITATING INJURY")
@@ -215,8 +211,8 @@ def insurance_share_by_body_style(units: DataFrame) -> DataFrame:
 
 INSURANCE_SHARE_BY_BODY_STYLE_SQL = f"""
 SELECT VEH_BODY_STYL_ID, CAST(count(*) AS BIGINT) AS UNIT_CNT,
-       CAST(count(*) FILTER (WHERE FIN_RESP_TYPE_ID IN ({_sql_list(LIABILITY_INSURANCE)})) AS BIGINT) AS INSURED_CNT,
-       count(*) FILTER (WHERE FIN_RESP_TYPE_ID IN ({_sql_list(LIABILITY_INSURANCE)})) / count(*) AS INSURED_SHARE
+       CAST(count(*) FILTER (WHERE FIN_RESP_TYPE_ID IN ({quoted_list(LIABILITY_INSURANCE)})) AS BIGINT) AS INSURED_CNT,
+       count(*) FILTER (WHERE FIN_RESP_TYPE_ID IN ({quoted_list(LIABILITY_INSURANCE)})) / count(*) AS INSURED_SHARE
 FROM units GROUP BY VEH_BODY_STYL_ID
 """
 
@@ -316,7 +312,7 @@ MAKE_BODY_STYLE_MATRIX_SQL = (
         f"CAST(count(*) FILTER (WHERE VEH_BODY_STYL_ID = '{v}') AS BIGINT) AS {k}"
         for k, v in BODY_STYLE_COLUMNS.items()
     )
-    + f", CAST(count(*) FILTER (WHERE VEH_BODY_STYL_ID IS NULL OR VEH_BODY_STYL_ID NOT IN ({_sql_list(list(BODY_STYLE_COLUMNS.values()))})) AS BIGINT) AS OTHER_CNT"
+    + f", CAST(count(*) FILTER (WHERE VEH_BODY_STYL_ID IS NULL OR VEH_BODY_STYL_ID NOT IN ({quoted_list(list(BODY_STYLE_COLUMNS.values()))})) AS BIGINT) AS OTHER_CNT"
     + " FROM units GROUP BY VEH_MAKE_ID"
 )
 
@@ -339,7 +335,7 @@ def restraint_injury_outcomes(persons: DataFrame) -> DataFrame:
 
 RESTRAINT_INJURY_OUTCOMES_SQL = f"""
 SELECT PRSN_REST_ID, CAST(count(*) AS BIGINT) AS PERSON_CNT,
-       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({_sql_list(INJURED_SEVERITIES)})) AS BIGINT) AS INJURED_CNT,
+       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({quoted_list(INJURED_SEVERITIES)})) AS BIGINT) AS INJURED_CNT,
        CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS BIGINT) AS KILLED_CNT
 FROM persons GROUP BY PRSN_REST_ID
 """
@@ -362,7 +358,7 @@ def age_band_injury_rates(persons: DataFrame) -> DataFrame:
 
 AGE_BAND_INJURY_RATES_SQL = f"""
 SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS AGE_BAND, CAST(count(*) AS BIGINT) AS PERSON_CNT,
-       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({_sql_list(INJURED_SEVERITIES)})) AS BIGINT) AS INJURED_CNT,
+       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({quoted_list(INJURED_SEVERITIES)})) AS BIGINT) AS INJURED_CNT,
        CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS BIGINT) AS KILLED_CNT,
        count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') / count(*) AS KILLED_RATE
 FROM (SELECT *, {num('PRSN_AGE')} AS age FROM persons) p WHERE age BETWEEN 0 AND 120 GROUP BY 1
@@ -485,7 +481,7 @@ MOTORCYCLIST_HELMET_OUTCOMES_SQL = f"""
 SELECT p.PRSN_HELMET_ID, CAST(count(*) AS BIGINT) AS PERSON_CNT,
        CAST(count(*) FILTER (WHERE p.PRSN_INJRY_SEV_ID = 'KILLED') AS BIGINT) AS KILLED_CNT
 FROM persons p JOIN units u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
-WHERE u.VEH_BODY_STYL_ID IN ({_sql_list(TWO_WHEELER_BODY_STYLES)})
+WHERE u.VEH_BODY_STYL_ID IN ({quoted_list(TWO_WHEELER_BODY_STYLES)})
 GROUP BY p.PRSN_HELMET_ID
 """
 
@@ -555,7 +551,7 @@ def restricted_drivers_charged(restrictions: DataFrame, charges: DataFrame) -> D
 
 RESTRICTED_DRIVERS_CHARGED_SQL = f"""
 WITH r AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, DRVR_LIC_RESTRIC_ID FROM restrictions
-           WHERE CRASH_ID IS NOT NULL AND DRVR_LIC_RESTRIC_ID NOT IN ({_sql_list(NO_RESTRICTION)})),
+           WHERE CRASH_ID IS NOT NULL AND DRVR_LIC_RESTRIC_ID NOT IN ({quoted_list(NO_RESTRICTION)})),
 c AS (SELECT CRASH_ID, UNIT_NBR, count(*) AS n FROM charges GROUP BY CRASH_ID, UNIT_NBR)
 SELECT r.DRVR_LIC_RESTRIC_ID, CAST(count(*) AS BIGINT) AS CHARGED_UNIT_CNT, CAST(sum(c.n) AS BIGINT) AS CHARGE_CNT
 FROM r JOIN c ON r.CRASH_ID = c.CRASH_ID AND r.UNIT_NBR = c.UNIT_NBR
@@ -739,9 +735,9 @@ def licence_class_injury_rates(persons: DataFrame) -> DataFrame:
 
 LICENCE_CLASS_INJURY_RATES_SQL = f"""
 SELECT DRVR_LIC_CLS_ID, CAST(count(*) AS BIGINT) AS PERSON_CNT,
-       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({_sql_list(INJURED_SEVERITIES)})) AS BIGINT) AS INJURED_CNT,
+       CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({quoted_list(INJURED_SEVERITIES)})) AS BIGINT) AS INJURED_CNT,
        CAST(count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS BIGINT) AS KILLED_CNT,
-       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({_sql_list(INJURED_SEVERITIES)})) / count(*) AS INJURED_RATE,
+       count(*) FILTER (WHERE PRSN_INJRY_SEV_ID IN ({quoted_list(INJURED_SEVERITIES)})) / count(*) AS INJURED_RATE,
        count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') / count(*) AS KILLED_RATE
 FROM persons GROUP BY DRVR_LIC_CLS_ID
 """

@@ -18,3 +18,8 @@ def num(column: str, sql_type: str = "INTEGER") -> str:
 
 def dec(column: str) -> str:
     return f"TRY_CAST(regexp_extract({column}, {DECIMAL_RE}, 1) AS DOUBLE)"
+
+
+def quoted_list(values) -> str:
+    """SQL text literals for an IN list."""
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
