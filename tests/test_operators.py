@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from collision_analytics.operators.joins import having_match, having_match_split
@@ -63,3 +65,43 @@ def test_pair_counts_with_one_crash_holding_a_third_of_the_rows(spark):
     # Both sides are aggregated per (crash, value) below the join.
     join_at = plan.index("Join Inner")
     assert plan.count("Aggregate [CRASH_ID", join_at) >= 2
+
+
+def _brute_force_pairs(sides):
+    from collections import Counter
+
+    out = Counter()
+
+    def walk(i, crash, keys):
+        if i == len(sides):
+            out[tuple(keys)] += 1
+            return
+        for c, k in sides[i]:
+            if c is not None and c == crash:
+                walk(i + 1, crash, keys + ([k] if k != "-" else []))
+
+    crashes = {c for c, _ in sides[0] if c is not None}
+    for crash in crashes:
+        walk(0, crash, [])
+    return dict(out)
+
+
+
+_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.sampled_from(["a", "b", None])), max_size=25)
+
+
+@settings(max_examples=10, deadline=None)
+@given(_rows, _rows, _rows)
+def test_pair_and_triple_counts_match_brute_force(spark, left, middle, right):
+    """Invented rows with NULL crash ids, NULL values and repeats, counted two ways."""
+    from collision_analytics.operators.counting import grouped_pair_count
+
+    def frame(rows, name):
+        return spark.createDataFrame(rows, f"CRASH_ID long, {name} string")
+
+    a, b, c = frame(left, "A"), frame(middle, "B"), frame(right, "C")
+    pairs = grouped_pair_count([(a, ["A"]), (b, ["B"])], ["CRASH_ID"], "N").collect()
+    assert {(r.A, r.B): r.N for r in pairs} == _brute_force_pairs([left, middle])
+    triples = grouped_pair_count([(a, ["A"]), (b, []), (c, ["C"])], ["CRASH_ID"], "N").collect()
+    want = _brute_force_pairs([left, [(x, "-") for x, _ in middle], right])
+    assert {(r.A, r.C): r.N for r in triples} == want
