@@ -1,7 +1,10 @@
 """Streaming jobs over arriving extract files.
 
-Each ``run``-style function starts its query (or queries), waits for it
-to stop, and returns the result as it stands in the job's output folder.
+Each job starts its query (or queries), waits for it to stop (with the
+default trigger, once everything that has arrived is processed), and
+returns the result as it stands in the job's output folder.  A batch
+that was running when a job stopped is replayed from the checkpoint on
+restart, and every sink write is idempotent for a replayed batch.
 """
 
 from __future__ import annotations
