@@ -3,22 +3,30 @@
 ``counting``  distinct counts that keep NULL, pair and triple counts per key
 ``ranking``   global rank bands, per-group extremes, top-k with stable ties
 ``joins``     existence joins and membership in a computed top list
+``skew``      hot keys with a proven bound, joins that broadcast them and shuffle the rest
 ``graph``     connected components by iterative min-label propagation
+``layout``    spreading a few-partition table over the cores before iterative work
 """
 
 from collision_analytics.operators.counting import (
     distinct_count,
     grouped_pair_count,
 )
-from collision_analytics.operators.joins import having_match, in_top_values
+from collision_analytics.operators.graph import bipartite_components
+from collision_analytics.operators.joins import having_match, having_match_split, in_top_values
 from collision_analytics.operators.ranking import extreme_per_group, rank_band, top_k
+from collision_analytics.operators.skew import hot_keys, split_lookup_join
 
 __all__ = [
+    "bipartite_components",
     "distinct_count",
     "extreme_per_group",
     "grouped_pair_count",
     "having_match",
+    "having_match_split",
+    "hot_keys",
     "in_top_values",
     "rank_band",
+    "split_lookup_join",
     "top_k",
 ]

@@ -2,7 +2,7 @@
 
 ``tables``      bind raw extracts by column name and give them their declared types
 ``csv``         RFC 4180 CSV scan and headed CSV sink
-``quarantine``  split units into loadable rows and rows with unreadable values
+``owned``       writers replace only folders this library wrote
 """
 
 from collision_analytics.sources.tables import (
@@ -11,6 +11,7 @@ from collision_analytics.sources.tables import (
     load_endorsements,
     load_persons,
     load_restrictions,
+    load_table_paths,
     load_tables,
     load_units,
     read_extract,
@@ -24,6 +25,7 @@ __all__ = [
     "load_endorsements",
     "load_persons",
     "load_restrictions",
+    "load_table_paths",
     "load_tables",
     "load_units",
     "read_extract",
