@@ -409,6 +409,12 @@ def vin_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.vin_validity(units)
 
 
+def vin_quality_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make: units without a VIN, with a malformed VIN or a failing check digit, and their share."""
+    (units,) = _typed(spark, tables_dir, "units")
+    return V.vin_quality_by_make(units)
+
+
 def vin_crash_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VINs seen in two or more distinct crashes, with their first and last crash ids."""
     (units,) = _typed(spark, tables_dir, "units")
