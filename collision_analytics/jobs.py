@@ -234,6 +234,12 @@ def persons_without_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.persons_without_unit(persons, units)
 
 
+def units_without_person_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit type: units, units with no persons row, and their share."""
+    units, persons = _typed(spark, tables_dir, "units", "persons")
+    return Q.units_without_person_by_type(units, persons)
+
+
 def unit_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crash-unit numbers carrying two or more different units rows."""
     (units,) = _raw(spark, tables_dir, "units")
