@@ -1,16 +1,17 @@
 """Near-duplicate documents: linked where their sets of word shingles have a Jaccard similarity of 3/4.
 
 One hash function gives each document a sketch, its smallest shingle hashes. Documents that retained
-the same value meet in that value's inverted list. Two passes find every link that joins groups,
+the same value meet in that value's inverted list. Two steps find every link that joins groups,
 without comparing all members of a list with each other:
 
 1. In each list everybody is compared with one member, the one whose values are the commonest. That
    joins a document and its many copies at once.
 2. Documents that still share much of their sketch with another group are compared by their whole
-   sets: each set's rarest shingles are indexed, as many as two similar sets can't avoid sharing, and
-   only documents of different groups meet.
+   sets: each set's rarest shingles are indexed, as many as two similar sets can't avoid sharing.
+   Again each list's central member goes first, and then all members that are still in different
+   groups meet.
 
-In both passes the similarity estimated from the union of two sketches decides whether the whole sets
+In all of them the similarity estimated from the union of two sketches decides whether the whole sets
 are compared, and only those confirm a link.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collision_analytics.llm.text import BLANK_SEPARATED, Words, mixed, slices
@@ -32,8 +33,8 @@ LISTED = 32
 """Only the smallest values of a sketch have inverted lists; they are a smaller sketch themselves."""
 LEAST_ESTIMATE = 0.45
 """An estimate from 64 values lies within 0.3 of a similarity of 3/4 but for one pair in 10 million."""
-LEAST_LISTED = 8
-"""So many of 32 listed values at least are in the other document's set, with the same certainty."""
+LEAST_LISTED = 11
+"""Of 32 listed values fewer are in a similar document's set for at most one pair in a million."""
 BROADCAST_ROWS = 1_000_000
 
 
@@ -105,7 +106,7 @@ def _central_pairs(sketches: DataFrame) -> DataFrame:
     """(x, y): each document with the central members of its lists."""
     listed = sketches.select("id", F.explode(F.slice("shingles", 1, LISTED)).alias("value"))
     shared = listed.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    listed = listed.join(shared, "value").checkpoint()
+    listed = listed.join(shared, "value")
     weights = listed.groupBy("id").agg(F.sum(F.log("members")).alias("weight"))
     central = listed.join(weights, "id").groupBy("value").agg(F.max(F.struct("weight", "id"))["id"].alias("y"))
     met = listed.join(central, "value").where("id <> y").groupBy(F.col("id").alias("x"), "y").agg(F.count("*").alias("met"))
@@ -113,7 +114,7 @@ def _central_pairs(sketches: DataFrame) -> DataFrame:
 
 
 def _contested(sketches: DataFrame, groups: DataFrame) -> DataFrame:
-    """(id, group) of documents that share enough listed values with other groups to belong to one."""
+    """(id) of documents that share enough listed values with other groups to belong to one."""
     own = F.coalesce("group", "id").alias("group")
     grouped = sketches.join(groups, "id", "left").select("id", own, "n", F.slice("shingles", 1, LISTED).alias("s"))
     listed = grouped.select("id", "group", "n", F.explode("s").alias("value"))
@@ -121,46 +122,71 @@ def _contested(sketches: DataFrame, groups: DataFrame) -> DataFrame:
         listed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     )
     least = F.when(F.col("n") <= LISTED, F.ceil(F.col("n") * 0.75)).otherwise(LEAST_LISTED)
-    met = listed.join(mixed_lists.select("value"), "value").groupBy("id", "group", "n").agg(F.count("*").alias("met"))
-    return met.where(F.col("met") >= least).select("id", "group").checkpoint()
+    met = listed.join(mixed_lists.select("value"), "value").groupBy("id", "n").agg(F.count("*").alias("met"))
+    return met.where(F.col("met") >= least).select("id").checkpoint()
 
 
-def _crossing_pairs(sets: DataFrame) -> DataFrame:
-    """(x, y) of different groups that share one of the rarest shingles of both.
+def _index(sets: DataFrame) -> DataFrame:
+    """(id, n, room, weight, value): the rarest shingles of each set, with how many may follow each.
 
-    `sets` has id, group, n and shingles. Similar sets of n and m shingles share at least 3/7 (n + m), so
-    with all sets in the same order, rarest first, the first one they share leaves room for as many.
+    Similar sets of n and m shingles share at least 3/7 (n + m). With all sets in the same order, rarest
+    first, the first shingle that two of them share leaves room for as many in both. `weight` is
+    largest for the sets with the commonest shingles.
     """
-    each = sets.select("id", "group", "n", F.explode("shingles").alias("value"))
+    each = sets.select("id", F.explode("shingles").alias("value"))
     shared = each.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     ordered = (
         each.join(shared, "value")
-        .groupBy("id", "group", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("common"))
-        .withColumn("alone", F.col("n") - F.size("common"))
+        .groupBy("id")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("members", "value"))).alias("common"),
+            F.sum(F.log("members")).alias("weight"),
+        )
+        .join(sets.select("id", "n"), "id")
     )
-    indexed = (
-        ordered.select("id", "group", "n", "alone", F.posexplode("common").alias("k", "c"))
-        .select("id", "group", "n", (F.col("n") - F.col("alone") - F.col("k")).alias("room"), F.col("c.value").alias("value"))
+    return (
+        ordered.select("id", "n", "weight", F.size("common").alias("shared"), F.posexplode("common").alias("k", "c"))
+        .select("id", "n", (F.col("shared") - F.col("k")).alias("room"), "weight", F.col("c.value").alias("value"))
         .where(F.col("room") >= F.ceil(F.col("n") * 0.75))
         .checkpoint()
     )
+
+
+def _may_be_similar() -> Column:
+    """Whether enough shingles can follow the one that two sets share."""
+    return F.least("room_x", "room_y") >= F.ceil((F.col("n_x") + F.col("n_y")) * 3 / 7 - 1e-6)
+
+
+def _central_crossing(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """(x, y): each indexed set with the central members of its lists, if in another group."""
+    grouped = index.join(groups, "id")
+    central = grouped.groupBy("value").agg(F.max(F.struct("weight", "id", "group")).alias("c"))
+    met = grouped.join(central, "value").where(F.col("group") != F.col("c.group"))
+    return met.select(F.col("id").alias("x"), F.col("c.id").alias("y")).distinct()
+
+
+def _all_crossing(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """(x, y): all indexed sets of different groups that share a value and may be similar."""
+    grouped = index.drop("weight").join(groups, "id")
     # In each list only those outside its largest group look for partners.
     largest = (
-        indexed.groupBy("value", "group")
+        grouped.groupBy("value", "group")
         .agg(F.count("*").alias("members"))
         .groupBy("value")
         .agg(F.max(F.struct("members", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
         .select("value", "largest")
     )
-    met = indexed.join(largest, "value")
-    side = lambda name: met.select("value", "largest", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "group", "n", "room")))
-    enough = F.ceil((F.col("n_x") + F.col("n_y")) * 3 / 7 - 1e-6)
+    met = grouped.join(largest, "value")
+    side = lambda name: met.select(
+        "value", "largest", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "group", "n", "room"))
+    )
     return (
-        side("x").where("group_x <> largest").join(side("y").drop("largest"), "value")
+        side("x")
+        .where("group_x <> largest")
+        .join(side("y").drop("largest"), "value")
         .where("group_x <> group_y and (id_x < id_y or group_y = largest)")
-        .where(F.least("room_x", "room_y") >= enough)
+        .where(_may_be_similar())
         .select(F.col("id_x").alias("x"), F.col("id_y").alias("y"))
         .distinct()
     )
@@ -178,15 +204,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         everything.where("n > 0 and id is not null").groupBy("a", "b").agg(F.min("id").alias("first")).checkpoint()
     )
     firsts = classes.select(F.col("first").alias("id"))
-    sketches = everything.join(firsts, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    sketches = everything.join(firsts, "id", "left_semi").checkpoint()
 
     pairs = _likely(_central_pairs(sketches), sketches)
     links = _links(pairs, _sets_of(documents, _ids(pairs), key, text))
-    groups = _groups(links)
-    contested = _contested(sketches, groups)
+    contested = _contested(sketches, _groups(links))
     sets = _sets_of(documents, contested, key, text)
-    pairs = _likely(_crossing_pairs(sets.join(contested, "id")), sketches)
-    links = links.union(_links(pairs, sets))
+    index = _index(sets)
+    for crossing in (_central_crossing, _all_crossing):
+        groups = contested.select("id").join(_groups(links), "id", "left")
+        pairs = crossing(index, groups.select("id", F.coalesce("group", "id").alias("group")))
+        links = links.union(_links(_likely(pairs, sketches), sets))
     groups = _groups(links)
 
     named = classes.join(groups, F.col("first") == F.col("id"), "left").select(
