@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collision_analytics.llm.text import BLANK_SEPARATED, Words, mixed, slices
-from collision_analytics.operators.graph import bipartite_components
 
 SHINGLE_WORDS = 5
 SKETCH = 64
@@ -74,12 +73,20 @@ def shingle_sets(documents: DataFrame, key: str, text: str, smallest: int | None
 
 def _only(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among `ids`, a written table: sent to all tasks if it is small."""
-    ids = ids.select(F.col("id").alias(key)).distinct()
+    ids = ids.select(F.col("id").alias(key))
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, key, "left_semi")
 
 
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("x").alias("id")).union(pairs.select(F.col("y")))
+
+
 def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"s_{name}"))
+    """The written `pairs` (x, y) with the sizes and shingles of both."""
+    wanted = _only(sets, _ids(pairs), "id")
+    side = lambda name: wanted.select(
+        F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"s_{name}")
+    )
     return pairs.join(side("x"), "x").join(side("y"), "y")
 
 
@@ -87,7 +94,8 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (x, y) whose estimated similarity is high enough to look closer."""
     union = F.slice(F.array_sort(F.array_union("s_x", "s_y")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("s_x", "s_y"), union))
-    return _both(pairs, sketches).where(shared >= LEAST_ESTIMATE * F.size(union)).select("x", "y").checkpoint()
+    met = _both(pairs.checkpoint(), sketches)
+    return met.where(shared >= LEAST_ESTIMATE * F.size(union)).select("x", "y").checkpoint()
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -97,9 +105,20 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    """(id, group): the smallest id that links lead to, for every linked id."""
-    edges = links.select(F.col("x").alias("id"), F.col("x").alias("at")).union(links.select(F.col("y"), F.col("x")))
-    return bipartite_components(edges, "id", "at").withColumnRenamed("GROUP_ID", "group")
+    """(id, group): the smallest id that links lead to, for every linked id.
+
+    Each round everybody takes the smallest label among its neighbours and itself. Links mostly join
+    copies to one central member, so a few rounds do.
+    """
+    edge = lambda end, other: F.struct(F.col(end).alias("id"), F.col(other).alias("at"))
+    edges = links.select(F.explode(F.array(*(edge(a, b) for a in "xy" for b in "xy"))).alias("e")).select("e.*").distinct().checkpoint()
+    labels = edges.groupBy("id").agg(F.min("at").alias("group")).checkpoint()
+    while True:
+        before = F.max(F.when(F.col("id") == F.col("at"), F.col("group")))
+        spread = edges.join(labels.withColumnRenamed("id", "at"), "at").groupBy("id")
+        labels = spread.agg(F.min("group").alias("group"), before.alias("before")).checkpoint()
+        if labels.where("group < before").isEmpty():
+            return labels.drop("before")
 
 
 def _central_pairs(sketches: DataFrame) -> DataFrame:
@@ -229,10 +248,6 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     )
 
 
-def _ids(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("x").alias("id")).union(pairs.select(F.col("y")))
-
-
 def _sets_of(documents: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
     sets = shingle_sets(_only(documents.select(key, text), ids, key), key, text)
     return sets.select("id", "n", "shingles").checkpoint()
