@@ -39,7 +39,7 @@ def _suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     rank, sorted_words = np.unique(words, return_inverse=True)[1].astype(np.uint64), 1
     while True:
         step = min(sorted_words, depth - sorted_words)
-        later = np.append(rank[step:], np.zeros(step, np.uint64))
+        later = np.append(rank[step:], np.zeros(step, np.uint64))[: len(rank)]
         pairs = (rank << np.uint64(32)) | later
         order = np.argsort(pairs)
         sorted_words += step
