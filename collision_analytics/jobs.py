@@ -480,6 +480,12 @@ def fatal_unit_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- further views --------------------------------------------------------------------------------
 
 
+def charge_outcome_by_injury(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges per offence group and worst injury of the crash."""
+    charges, persons = _typed(spark, tables_dir, "charges", "persons")
+    return P.charge_outcome_by_injury(charges, persons)
+
+
 def repeat_charged_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles (VIN) whose own unit drew charges in two or more distinct crashes."""
     units, charges = _typed(spark, tables_dir, "units", "charges")

@@ -5,7 +5,6 @@
 ``joins``     existence joins and membership in a computed top list
 ``skew``      hot keys with a proven bound, joins that broadcast them and shuffle the rest
 ``graph``     connected components by iterative min-label propagation
-``layout``    spreading a few-partition table over the cores before iterative work
 """
 
 from collision_analytics.operators.counting import (

@@ -656,10 +656,80 @@ FROM damages GROUP BY 1
 
 # --- further views of the same records -----------------------------------------------------------
 
+PLACEHOLDER_VIN = "1ZZZZ00000A000000"
+INJURIES = ("KILLED", "INCAPACITATING INJURY", "NON-INCAPACITATING INJURY", "POSSIBLE INJURY", "NOT INJURED")
+"""Injury severities, worst first."""
+OFFENCES = {
+    "SPEEDING": ("speed",),
+    "INTOXICATION": ("intoxicat", "alcohol", "dwi"),
+    "LICENCE": ("license",),
+    "INSURANCE": ("insurance", "financial responsibility"),
+}
+"""Offence groups by what a charge's text contains; the first that fits counts."""
+
+
+def charge_outcome_by_injury(charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """Charges per offence group and worst injury in the crash, and their share of the group.
+
+    Persons reduce to one row per crash and charges to one per crash and
+    offence group before the join, so a busy crash is a single row on both
+    sides.  Charges without a crash id have no known injury and skip the join.
+    """
+    text = F.lower("CHARGE")
+    group = F.when(F.col("CHARGE").isNull() | F.upper(F.regexp_replace("CHARGE", r"^\s+|\s+$", "")).isin("", "NA"), "UNKNOWN")
+    fits = F.lit(None).cast("string")
+    for name, parts in reversed(OFFENCES.items()):
+        found = F.lit(False)
+        for part in parts:
+            found = found | text.contains(part)
+        fits = F.when(found, name).otherwise(fits)
+    counted = charges.select("CRASH_ID", F.coalesce(fits, group, F.lit("OTHER")).alias("OFFENCE_GROUP"))
+    counted = counted.groupBy("CRASH_ID", "OFFENCE_GROUP").agg(_rows().alias("_c"))
+    rank = F.array_position(F.array(*map(F.lit, INJURIES)), F.col("PRSN_INJRY_SEV_ID"))
+    worst = (
+        persons.where(F.col("CRASH_ID").isNotNull() & F.col("PRSN_INJRY_SEV_ID").isin(*INJURIES))
+        .groupBy("CRASH_ID")
+        .agg(F.min(rank).cast("int").alias("_rank"))
+    )
+    known = counted.where(F.col("CRASH_ID").isNotNull()).join(worst, "CRASH_ID", "left")
+    unknown = counted.where(F.col("CRASH_ID").isNull()).withColumn("_rank", F.lit(None).cast("int"))
+    injury = F.coalesce(F.get(F.array(*map(F.lit, INJURIES)), F.col("_rank") - 1), F.lit("UNKNOWN"))
+    per_pair = (
+        known.unionByName(unknown)
+        .groupBy("OFFENCE_GROUP", injury.alias("WORST_INJURY"))
+        .agg(F.sum("_c").cast("bigint").alias("CHARGE_CNT"))
+    )
+    total = F.sum("CHARGE_CNT").over(Window.partitionBy("OFFENCE_GROUP"))
+    return per_pair.withColumn("CHARGE_SHARE", F.col("CHARGE_CNT") / total)
 
-def repeat_charged_vins(units: DataFrame, charges: DataFrame) -> DataFrame:
+
+_OFFENCE_SQL = " ".join(
+    f"WHEN {' OR '.join(f'contains(lower(CHARGE), {part!r})' for part in parts)} THEN '{name}'"
+    for name, parts in OFFENCES.items()
+)
+CHARGE_OUTCOME_BY_INJURY_SQL = f"""
+WITH worst AS (
+  SELECT CRASH_ID, min(list_position({list(INJURIES)}, PRSN_INJRY_SEV_ID)) AS r FROM persons
+  WHERE PRSN_INJRY_SEV_ID IN {INJURIES} GROUP BY CRASH_ID
+), grouped AS (
+  SELECT CASE {_OFFENCE_SQL}
+           WHEN CHARGE IS NULL OR upper(trim(CHARGE, ' \t\r\n')) IN ('', 'NA') THEN 'UNKNOWN' ELSE 'OTHER' END AS g,
+         coalesce({list(INJURIES)}[r], 'UNKNOWN') AS w
+  FROM charges LEFT JOIN worst USING (CRASH_ID)
+)
+SELECT g AS OFFENCE_GROUP, w AS WORST_INJURY, CAST(count(*) AS BIGINT) AS CHARGE_CNT,
+       count(*) / sum(count(*)) OVER (PARTITION BY g) AS CHARGE_SHARE
+FROM grouped GROUP BY g, w
+"""
+
+
+def repeat_charged_vins(
+    units: DataFrame, charges: DataFrame, placeholder: str = PLACEHOLDER_VIN
+) -> DataFrame:
     """Vehicles (VIN) whose own unit drew charges in two or more distinct crashes.
 
+    ``placeholder`` stands for unknown VINs and is no vehicle.
+
     Charges attach to the unit by crash and unit number.  Charges are first
     counted per unit, units reduced to one row per (crash, unit, VIN), and
     the reduced sides joined, so neither a busy crash nor a VIN carried by
@@ -668,7 +738,7 @@ def repeat_charged_vins(units: DataFrame, charges: DataFrame) -> DataFrame:
     keys = ["CRASH_ID", "UNIT_NBR"]
     charged = charges.where(F.col("CRASH_ID").isNotNull()).groupBy(*keys).agg(_rows().alias("_c"))
     vehicles = (
-        units.where(F.col("CRASH_ID").isNotNull() & F.col("VIN").isNotNull())
+        units.where(F.col("CRASH_ID").isNotNull() & (F.col("VIN") != placeholder))
         .groupBy(*keys, "VIN")
         .agg(_rows().alias("_u"))
     )
@@ -683,10 +753,10 @@ def repeat_charged_vins(units: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
-REPEAT_CHARGED_VINS_SQL = """
+REPEAT_CHARGED_VINS_SQL = f"""
 SELECT u.VIN, CAST(count(DISTINCT u.CRASH_ID) AS BIGINT) AS CRASH_CNT, CAST(count(*) AS BIGINT) AS CHARGE_CNT
 FROM units u JOIN charges c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR
-WHERE u.VIN IS NOT NULL
+WHERE u.VIN <> '{PLACEHOLDER_VIN}'
 GROUP BY u.VIN HAVING count(DISTINCT u.CRASH_ID) >= 2
 """
 

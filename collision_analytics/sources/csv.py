@@ -21,11 +21,17 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Files of one folder must agree on their columns' order, or Spark fails.
+    "enforceSchema": "false",
 }
 
 
 def read_csv_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Every field as text; header names become column names."""
+    """Every field as text; header names become column names.
+
+    ``multiLine="false"`` lets many tasks share a large file, if no value
+    holds a line break.
+    """
     opts = {**CSV_OPTIONS, "inferSchema": "false", **options}
     return spark.read.options(**opts).csv(path)
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from collision_analytics import schemas
 from collision_analytics.functions.clock import text_timestamp
 from collision_analytics.functions.text import decimal_number, whole_number
+from collision_analytics.sources.owned import hadoop_path
 
 
 class MissingColumnError(ValueError):
@@ -26,7 +27,15 @@ class MissingColumnError(ValueError):
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read one extract as delivered: Parquet, or headed CSV with every field as text."""
+    """Read one extract as delivered: Parquet, or headed CSV with every field as text.
+
+    Where ``NAME.parquet`` is missing but ``NAME.csv`` is there, the latter is read.
+    """
+    if path.endswith(".parquet"):
+        fs, file, jvm = hadoop_path(spark, path)
+        delivered = path.removesuffix(".parquet") + ".csv"
+        if not fs.exists(file) and fs.exists(jvm.org.apache.hadoop.fs.Path(delivered)):
+            path = delivered
     if path.rstrip("/").lower().endswith(".csv"):
         from collision_analytics.sources.csv import read_csv_text
 

@@ -14,12 +14,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
 from collision_analytics import schemas
 from collision_analytics.plans.analyses import male_fatality_crashes
 from collision_analytics.plans.quality import quarantine_reason
 from collision_analytics.plans.report import crash_report, write_report
-from collision_analytics.sources.owned import replace_output
+from collision_analytics.sources.owned import claim, replace_output
 from collision_analytics.sources.tables import LOADERS, load_persons, load_units
 from collision_analytics.streaming.sources import arrivals, raw_schema
 
@@ -30,12 +31,25 @@ def _start(writer, trigger: Mapping[str, object] | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for all queries to end; if one fails, stop the others and raise its error."""
+    try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(1)
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def male_fatality_crash_count(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Running count of distinct crashes in which a male died, as persons rows arrive.
@@ -70,7 +84,7 @@ def colour_counts(
     source: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Units per colour over all rows arrived so far, rewritten after every batch."""
@@ -80,6 +94,8 @@ def colour_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_output(spark, output, batch.write.mode("overwrite").parquet)
 
+    none = spark.createDataFrame([], "VEH_COLOR_ID string, UNIT_CNT bigint")
+    replace_output(spark, output, none.write.mode("ignore").parquet)
     query = _start(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -95,14 +111,16 @@ def charges_ingest(
     source: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Append arriving charges rows to ``output``, each distinct row exactly once.
 
     Rows already written are remembered in the streaming state; the file
-    sink commits each batch exactly once.
+    sink commits each batch exactly once.  Rows that another job put into
+    ``output`` are unknown to that state, so such a folder is refused.
     """
+    claim(spark, output)
     charges = arrivals(spark, source, "charges", files_per_batch)
     query = _start(
         charges.dropDuplicates()
@@ -122,7 +140,7 @@ def units_quarantine(
     clean_output: str,
     quarantine_output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Route arriving units rows: loadable rows typed to ``clean_output``, the rest with
@@ -150,8 +168,7 @@ def units_quarantine(
             ("quarantine", quarantined, quarantine_output),
         )
     ]
-    for q in queries:
-        q.awaitTermination()
+    _await_all(queries)
     return spark.read.schema(quarantined.schema).parquet(quarantine_output)
 
 
@@ -161,7 +178,7 @@ def report_refresh(
     store: str,
     report_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     trigger: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Keep the eight-analysis report current while the six tables arrive as streams.
@@ -211,8 +228,7 @@ def report_refresh(
         )
         for table, source in sources.items()
     ]
-    for q in queries:
-        q.awaitTermination()
+    _await_all(queries)
     if "report" not in latest:
         # Nothing arrived in this run (a restart with no new files): report what is stored.
         with turn:

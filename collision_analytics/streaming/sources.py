@@ -21,11 +21,13 @@ def raw_schema(table: str) -> T.StructType:
 
 
 def arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of ``table`` rows from Parquet files arriving in ``folder``."""
-    return (
-        spark.readStream.schema(raw_schema(table))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A stream of ``table`` rows from Parquet files arriving in ``folder``.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    stream = spark.readStream.schema(raw_schema(table))
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(folder)
