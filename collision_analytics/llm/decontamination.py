@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from collision_analytics.llm.text import LETTERS_AND_DIGITS, Words, slices, spread
 
 WINDOW = 10
+SHARD_BYTES = 2 << 20
+"""Each suffix array covers documents of about this many bytes."""
 BLOCK_CHARS = 4_000_000
 """Test items are looked up in blocks of about this many characters; each block is one more pass."""
 
@@ -132,7 +134,7 @@ def _look_up(documents: DataFrame, windows, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column(at)):
+            for start, stop in slices(batch.column(at), SHARD_BYTES):
                 part = batch.slice(start, stop - start)
                 words = Words(part.column(at), LETTERS_AND_DIGITS)
                 owner, item, begin, length = _matches(words, windows.value)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from collision_analytics.llm.text import slices, spread
 
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 8 << 20
 """The more text a batch holds, the more often its words repeat."""
 
 # How the vocabulary cuts a text: contractions, runs of letters, single digits, runs of other marks.
