@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from collision_analytics import workspace
 from collision_analytics.plans import analyses as A
 from collision_analytics.plans import approximate as X
+from collision_analytics.plans import comparisons as C
+from collision_analytics.plans import death_odds, deliveries
 from collision_analytics.plans import profiles as P
 from collision_analytics.plans import quality as Q
 from collision_analytics.plans import report as R
@@ -503,3 +505,43 @@ def licence_class_injury_rates(spark: SparkSession, tables_dir: str) -> DataFram
     """Per driver-licence class: persons, injured and killed persons and their rates."""
     (persons,) = _typed(spark, tables_dir, "persons")
     return P.licence_class_injury_rates(persons)
+
+
+# --- comparisons ----------------------------------------------------------------------------------
+
+
+def collision_partner_harm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For two-unit crashes: harm in each body style by the style it collided with."""
+    (units,) = _raw(spark, tables_dir, "units")
+    return C.collision_partner_harm(units)
+
+
+def expected_injuries_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each make's injuries beside those expected from its mix of body styles and model years."""
+    (units,) = _typed(spark, tables_dir, "units")
+    return C.expected_injuries_by_make(units)
+
+
+def factor_charge_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contributing factors and charges that go together on a unit more often than by chance."""
+    units, charges = _typed(spark, tables_dir, "units", "charges")
+    return C.factor_charge_associations(units, charges)
+
+
+def adjusted_death_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each attribute raises the odds of death in the crashes of the death study."""
+    units = T.read_extract(spark, T.table_path(tables_dir, "study_units"))
+    persons = T.read_extract(spark, T.table_path(tables_dir, "study_persons"))
+    return death_odds.adjusted_death_odds(units, persons)
+
+
+# --- maintenance ----------------------------------------------------------------------------------
+
+
+def apply_unit_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the units table brought up to date with later deliveries, and return it."""
+    (units,) = _raw(spark, tables_dir, "units")
+    delivered = T.read_extract(spark, T.table_path(tables_dir, "unit_deliveries"))
+    return deliveries.write_updated_units(
+        units, delivered, workspace.run_dir(spark, "apply_unit_deliveries")
+    )

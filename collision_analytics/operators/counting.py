@@ -18,6 +18,16 @@ def distinct_count(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.select(key).distinct().agg(F.count(F.lit(1)).alias(alias))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A SHA-256 digest of all columns of a row of ``df``; equal for exact repeats only.
+
+    Grouping on it moves 32 bytes a row instead of the whole row.  JSON text
+    leaves NULL fields out, which keeps NULL apart from every text.
+    """
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "true"})
+    return F.unhex(F.sha2(row, 256))
+
+
 def _side_counts(
     df: DataFrame, on: Sequence[str], keys: Sequence[str], weight: str
 ) -> DataFrame:

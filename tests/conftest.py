@@ -56,7 +56,7 @@ def tables_odd() -> str:
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the raw extracts registered as views named after the tables."""
     con = duckdb.connect()
-    for t in schemas.TABLE_NAMES:
+    for t in (*schemas.TABLE_NAMES, "unit_deliveries"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
