@@ -34,6 +34,8 @@ LEAST_ESTIMATE = 0.45
 """An estimate from 64 values lies within 0.3 of a similarity of 3/4 but for one pair in 10 million."""
 LEAST_LISTED = 11
 """Of 32 listed values fewer are in a similar document's set for at most one pair in a million."""
+LEAST_OF_ALL_LISTED = 22
+"""A set of 32 shares at least 32 with a similar one of 42, which doesn't list 10 of its own."""
 BROADCAST_ROWS = 1_000_000
 
 
@@ -140,7 +142,8 @@ def _contested(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     mixed_lists = (
         listed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     )
-    least = F.when(F.col("n") <= LISTED, F.ceil(F.col("n") * 0.75)).otherwise(LEAST_LISTED)
+    all_listed = F.least(F.ceil(F.col("n") * 0.75), F.lit(LEAST_OF_ALL_LISTED))
+    least = F.when(F.col("n") <= LISTED, all_listed).otherwise(LEAST_LISTED)
     met = listed.join(mixed_lists.select("value"), "value").groupBy("id", "n").agg(F.count("*").alias("met"))
     return met.where(F.col("met") >= least).select("id").checkpoint()
 

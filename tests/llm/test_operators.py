@@ -72,13 +72,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, texts):
         assert stage(spark, docs, "").columns == docs.columns, name
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    chosen, texts = random.Random(3), []
-    for base in range(12):
-        words = prose(base + 100, 80).split()
-        for _ in range(chosen.randint(1, 14)):
-            copy = [w if chosen.random() > 0.025 else "new" + str(chosen.random()) for w in words]
-            texts.append(" ".join(copy).title() if chosen.random() < 0.3 else " ".join(copy))
+def assert_groups_equal_brute_force(spark, texts):
     sets = []
     for text in texts:
         words = text.lower().split()
@@ -93,6 +87,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    chosen, texts = random.Random(3), []
+    for base in range(12):
+        words = prose(base + 100, 80).split()
+        for _ in range(chosen.randint(1, 14)):
+            copy = [w if chosen.random() > 0.025 else "new" + str(chosen.random()) for w in words]
+            texts.append(" ".join(copy).title() if chosen.random() < 0.3 else " ".join(copy))
+    assert_groups_equal_brute_force(spark, texts)
+
+
+def test_short_texts_join_longer_ones_that_continue_them(spark):
+    texts = []
+    for base in range(60):
+        words = prose(base + 1000).split()
+        texts += [" ".join(words[:36]), " ".join(words[:46])]
+        texts += [" ".join([*words[:-1], f"end{k}"]) for k in range(3 if base % 2 else 20)]
+    assert_groups_equal_brute_force(spark, texts)
+
+
 def test_matches_equal_a_plain_search(spark):
     items = [prose(7, 25), "ba ko ri", prose(8, 10)]
     texts = [f"{prose(k)} {items[k % 3].upper()}, {prose(k + 50)}" for k in range(9)] + [prose(9)]
