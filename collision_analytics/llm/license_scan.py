@@ -1,9 +1,9 @@
 """Finding license notices, with DataFrame functions only.
 
 Exact phrases are counted in the text. Reworded notices are found by an exact set-similarity join of
-text blocks (lines) with templates: their words are ordered by how few blocks hold them, and a block
-is compared with a template only if they share one of the template's rarest words, if the block has
-enough of its words, and if enough of them can still follow.
+overlapping text blocks with templates, whatever lines a notice is wrapped over. Words are ordered by
+how few blocks hold them, and a block is compared with a template only if they share one of the
+template's rarest words, if the block has enough of its words, and if enough of them can still follow.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ TEMPLATES = {
 }
 """Opening words of common notices, lower-cased and without punctuation."""
 
+BLOCK_STEP = 64
+"""A block starts every so many words and is twice as long, so a notice of up to 65 words is in one whole."""
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -78,17 +81,20 @@ def match_templates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """(key, block, label, containment): every line that holds at least `threshold` of a template's distinct words.
+    """(key, block, label, containment): every block that holds at least `threshold` of a template's distinct words.
 
-    `block` is the line's number from 0. The templates are a short list in the program.
+    Block k starts at word k * `BLOCK_STEP`. The templates are a short list in the program.
     """
     sets = {label: set(words.split()) for label, words in templates.items()}
     needed = {label: math.ceil(threshold * len(words) - 1e-9) for label, words in sets.items()}
     vocabulary = sorted(set().union(*sets.values()))
     # Words outside all templates add to no overlap, so blocks are compared by their other words alone.
     known = lambda words: F.array(*map(F.lit, sorted(words)))
-    blocks = documents.select(key, F.posexplode(F.split(F.lower(text), "\n")).alias("block", "line")).select(
-        key, "block", F.array_intersect(F.split("line", _SEPARATORS), known(vocabulary)).alias("words")
+    split = documents.select(key, F.split(F.trim(F.regexp_replace(F.lower(text), _SEPARATORS, " ")), " ").alias("all"))
+    starts = F.sequence(F.lit(1), F.size("all"), F.lit(BLOCK_STEP))
+    spans = F.transform(starts, lambda start: F.slice("all", start, 2 * BLOCK_STEP))
+    blocks = split.select(key, F.posexplode(spans).alias("block", "span")).select(
+        key, "block", F.array_intersect("span", known(vocabulary)).alias("words")
     )
     held = blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()
     counts = {row.word: row["count"] for row in held}
