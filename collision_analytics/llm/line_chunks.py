@@ -1,87 +1,126 @@
-"""Removing passages of several lines that repeat across documents, with DataFrame functions only.
+"""Removing passages that repeat across documents, with DataFrame functions only.
 
-A document is cut into chunks where a hash over its last few line hashes hits a fixed pattern. The
-cuts depend on the lines around them alone, so a shared passage is cut alike wherever it stands.
+A text is a row of sentences; lines end sentences too. From every sentence on, and back from every
+sentence, the shortest run of enough words is hashed. Any longer passage is made up of such runs, so
+all of it is found wherever it stands and however it is split into lines. Pairs of lines with fewer
+words are hashed as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WINDOW = 2
-"""A cut depends on so many lines."""
-MEAN_LINES = 4
-"""A line ends a chunk with a chance of one in this many."""
-
-
-def _with_chunks(documents: DataFrame, text: str) -> DataFrame:
-    """`documents` with `_lines` and `_chunks`, the number of each chunk's first line and its length."""
-    split = documents.withColumn("_lines", F.split(text, "\n", -1))
-    hashes = F.transform("_lines", lambda line: F.xxhash64(line))
-    # Each step adds the line before to what a line's hash depends on.
-    rolling = hashes
-    for back in range(1, WINDOW):
-        earlier = F.concat(F.array_repeat(F.lit(0).cast("long"), back), hashes)
-        rolling = F.zip_with(rolling, earlier, lambda own, before: F.xxhash64(own, before))
-    cuts = F.transform(rolling, lambda value, i: F.when(F.pmod(value, F.lit(MEAN_LINES)) == 0, i + 1))
-    inner = F.filter(cuts, lambda end: end < F.size("_lines"))
-    edges = split.withColumn("_inner", inner).withColumn("_count", F.size("_lines"))
-    chunks = F.zip_with(
-        F.concat(F.array(F.lit(0)), "_inner"),
-        F.concat("_inner", F.array("_count")),
-        lambda first, end: F.struct(first.alias("first"), (end - first).alias("lines")),
+PASSAGE_WORDS = 50
+"""So many words are a passage, even on one line."""
+_STEPS = 6
+"""Runs of fewer than 2 ** 6 sentences are looked at; one of `PASSAGE_WORDS` has no more than its words."""
+_SENTENCE_END = r"(?<=[.!?] |[。！？])(?=\S)"
+
+
+def _with_sentences(documents: DataFrame, text: str) -> DataFrame:
+    """`documents` with `_units`: the sentences that aren't blank, each with the number of its line."""
+    sentences = F.transform(
+        F.split(text, "\n", -1),
+        lambda line, i: F.transform(F.split(line, _SENTENCE_END), lambda s: F.struct(i.alias("line"), s.alias("said"))),
     )
-    return edges.withColumn("_chunks", chunks).drop("_inner", "_count")
+    return documents.withColumn("_units", F.filter(F.flatten(sentences), lambda u: F.trim(u.said) != ""))
+
+
+def _run(first: Column, length: Column) -> Column:
+    """A run of sentences as one number, ordered by where it starts."""
+    return first.cast("long") * 2**_STEPS + length
+
+
+def _first(run: Column) -> Column:
+    return F.shiftright(run, _STEPS).cast("int")
 
 
-def _joined(first: Column, lines: Column) -> Column:
-    return F.array_join(F.slice("_lines", first + 1, lines), "\n")
+def _length(run: Column) -> Column:
+    return run.bitwiseAND(F.lit(2**_STEPS - 1)).cast("int")
+
+
+def _with_runs(rows: DataFrame) -> DataFrame:
+    """`rows` with `_bare`, the sentences without outer blanks, and `_runs`, those to compare."""
+    rows = rows.withColumn("_bare", F.transform("_units", lambda u: F.trim(u.said)))
+    words = F.transform("_bare", lambda said: F.size(F.split(said, " ")))
+    # Read backwards after the forward order, the same search finds the runs that end at each sentence.
+    rows = rows.withColumn("_words", words).withColumn("_sum0", F.concat("_words", F.reverse("_words")))
+    for k in range(1, _STEPS):
+        half, step = F.col(f"_sum{k - 1}"), 2 ** (k - 1)
+        whole = F.transform(half, lambda own, i: own + F.coalesce(F.get(half, i + step), F.lit(0)))
+        rows = rows.withColumn(f"_sum{k}", whole)
+    rows = rows.withColumn("_short", F.transform("_sum0", lambda _: F.struct(F.lit(0).alias("length"), F.lit(0).alias("words"))))
+    for k in reversed(range(_STEPS)):
+
+        def longer(short: Column, i: Column) -> Column:
+            words = short.words + F.coalesce(F.get(F.col(f"_sum{k}"), i + short.length), F.lit(0))
+            more = F.struct((short.length + 2**k).alias("length"), words.alias("words"))
+            return F.when(words < PASSAGE_WORDS, more).otherwise(short)
+
+        rows = rows.withColumn("_short", F.transform("_short", longer))
+    count = F.size("_bare")
+
+    def enough(short: Column, i: Column) -> Column:
+        length = short.length + 1
+        first = F.when(i < count, i).otherwise(2 * count - i - length)
+        return F.when((first >= 0) & (first + length <= count), _run(first, length))
+
+    starts = F.transform(
+        "_units", lambda u, i: F.when((i == 0) | (F.get(F.col("_units"), i - 1)["line"] != u.line), i)
+    )
+    rows = rows.withColumn("_starts", F.concat(F.array_compact(starts), F.array(count)))
+
+    def two_lines(start: Column, k: Column) -> Column:
+        length = F.get(F.col("_starts"), k + 2) - start
+        return F.when(length < 2**_STEPS, _run(start, length))
+
+    runs = F.concat(F.transform("_short", enough), F.transform("_starts", two_lines))
+    return rows.withColumn("_runs", F.array_distinct(F.array_compact(runs)))
 
 
 def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`documents` without chunks of two or more lines that stand earlier in the table.
+    """`documents` without passages that stand earlier in the table.
 
-    The first of equal chunks stays: that of the smallest key, then the one nearest the text's start.
-    Chunks are equal if all their bytes are. `removed_lines` counts what a text lost, and a text may
-    end up empty. Null texts stay null, single lines always stay, and rows without a key lose nothing.
-    A column `removed_lines` is replaced.
+    A passage is two or more whole lines, or sentences in a row of `PASSAGE_WORDS` words or more, on
+    any number of lines. The first of equal passages stays: that of the smallest key, then the one
+    nearest the text's start. Blanks around sentences and blank lines don't count. `removed_lines`
+    says how many lines fewer a text has, and a text may end up empty. Null texts stay null, and rows
+    without a key lose nothing. A column `removed_lines` is replaced.
     """
     kept = [c for c in documents.columns if c.lower() != "removed_lines"]
-    chunked = _with_chunks(documents.select(key, text), text).select(key, "_lines", F.explode("_chunks").alias("c"))
-    body = _joined(F.col("c.first"), F.col("c.lines"))
-    # Two hashes with different seeds: 128 bits tell all chunks of a corpus apart.
-    places = (
-        chunked.where("c.lines > 1")
-        .select(F.col(key).alias("_key"), F.col("c.first").alias("_first"), body.alias("_body"))
-        .where("_key is not null")
-        .select("*", F.xxhash64("_body").alias("_a"), F.xxhash64(F.lit(1), "_body").alias("_b"))
-    )
-    repeated = (
-        places.groupBy("_a", "_b")
-        .agg(
-            F.count("*").alias("_n"),
-            F.min(F.struct("_key", "_first")).alias("_original"),
-            (F.min("_body") == F.max("_body")).alias("_equal"),
-        )
-        .where("_n > 1 and _equal")
-        .drop("_n", "_equal")
+    runs = _with_runs(_with_sentences(documents.where(F.col(key).isNotNull()).select(key, text), text))
+    said = lambda run: F.slice("_bare", _first(run) + 1, _length(run))
+    # Two hashes with different seeds: 128 bits tell all passages of a corpus apart.
+    hashed = F.transform(
+        "_runs",
+        lambda run: F.struct(run.alias("run"), F.xxhash64(said(run)).alias("a"), F.xxhash64(F.lit(1), said(run)).alias("b")),
     )
-    copies = (
-        places.drop("_body")
-        .join(repeated, ["_a", "_b"])
-        .where(F.struct("_key", "_first") != F.col("_original"))
-        .groupBy("_key")
-        .agg(F.collect_set("_first").alias("_copies"))
-    )
-    found = _with_chunks(
-        documents.select(*kept).join(copies, F.col(key) == F.col("_key"), "left").drop("_key"), text
-    )
-    stays = F.filter("_chunks", lambda c: ~F.array_contains("_copies", c.first))
-    shorter = F.array_join(F.transform("_stays", lambda c: _joined(c.first, c.lines)), "\n")
-    left = F.aggregate("_stays", F.lit(0), lambda n, c: n + c.lines)
+    places = runs.select(F.col(key).alias("_key"), F.explode(hashed).alias("p")).select("_key", "p.*")
+    equal = Window.partitionBy("a", "b").orderBy("_key", "run").rowsBetween(Window.unboundedPreceding, 0)
+    original = F.first(F.struct("_key", "run")).over(equal)
+    # A run that overlaps its own original is no copy of it.
+    apart = (F.col("_key") != F.col("o._key")) | (_first(F.col("run")) >= _first(F.col("o.run")) + _length(F.col("run")))
+    copies = places.withColumn("o", original).where(apart).groupBy("_key").agg(F.collect_set("run").alias("_copies"))
+
+    found = documents.select(*kept).join(copies, F.col(key) == F.col("_key"), "left").drop("_key")
     changed = F.col("_copies").isNotNull()
-    return found.withColumn("_stays", F.when(changed, stays)).select(
-        *(F.when(changed, shorter).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in kept),
-        F.when(changed, F.size("_lines") - left).otherwise(0).alias("removed_lines"),
+    found = _with_sentences(found.withColumn("_text", F.when(changed, F.col(text))), "_text")
+    gone = F.flatten(F.transform("_copies", lambda run: F.sequence(_first(run), _first(run) + _length(run) - 1)))
+    everything = F.slice(F.sequence(F.lit(0), F.size("_units")), 1, F.size("_units"))
+    found = found.withColumn("_stays", F.array_except(everything, gone))
+
+    def after_last(at: Column, k: Column) -> Column:
+        """The sentence with the line breaks before it; where something is gone, at most one is left."""
+        last = F.get(F.col("_stays"), k - 1)
+        breaks = F.get(F.col("_units"), at)["line"] - F.get(F.col("_units"), last)["line"]
+        breaks = F.when(at == last + 1, breaks).otherwise(F.least(breaks, F.lit(1)))
+        return F.concat(F.repeat(F.lit("\n"), F.when(k > 0, breaks).otherwise(0)), F.get(F.col("_units"), at)["said"])
+
+    found = found.withColumn("_shorter", F.array_join(F.transform("_stays", after_last), ""))
+    lines = lambda column: F.size(F.split(column, "\n", -1))
+    left = F.when(F.size("_stays") > 0, lines("_shorter")).otherwise(0)
+    return found.select(
+        *(F.when(changed, F.col("_shorter")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in kept),
+        F.when(changed, lines(text) - left).otherwise(0).alias("removed_lines"),
     )

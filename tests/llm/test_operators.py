@@ -131,6 +131,27 @@ def test_chunks_repeated_in_later_documents_go(spark):
     assert {prose(92), prose(93), prose(94)} <= set(left) and len(left) + rows[1].removed_lines == 33
 
 
+@pytest.mark.parametrize("lines", [1, 2, 3, 5])
+def test_short_passages_go_whole_from_later_documents(spark, lines):
+    texts, expected = [], []
+    for k in range(12):
+        sentences = [prose(100 * k + j, 10 + k % 3 * 5) + "." for j in range(5)]
+        rows = [" ".join(sentences[j::lines]) for j in range(lines)]
+        own = [prose(5000 + 4 * k + j, 20) + "." for j in range(4)]
+        texts += ["\n".join([own[0], *rows, own[1]]), "\n".join([own[2], *rows, own[3]])]
+        expected += [texts[-2], f"{own[2]}\n{own[3]}"]
+    found = line_chunks.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == expected
+    assert [r.removed_lines for r in found] == [0, lines] * 12
+
+
+def test_passages_inside_lines_go_and_short_lines_stay(spark):
+    passage, line = " ".join(prose(k, 13) + "." for k in range(4)), prose(50, 20)
+    texts = [f"{passage}\n\n{line}", f"One. {passage} Two.\n{line}\nThree.", "\n".join(["same line"] * 60), None]
+    found = line_chunks.remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], f"One. Two.\n{line}\nThree.", "same line\nsame line", None]
+
+
 def test_token_ids_equal_the_tokenizers_own(spark):
     whole, chosen = Tokenizer.from_file(tokenizer_file()), random.Random(5)
     letters = "ab'SstT.!1 \n\té́ΣσKİ<|>\x1c\xa0½_漢"
