@@ -17,6 +17,7 @@ from collision_analytics.llm import (
     nearest,
     packing,
     quality,
+    sentence_pieces,
     tokens,
     url_rules,
     warc,
@@ -38,6 +39,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def sentence_piece_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, in a session ready for this package's jobs."""
     shared_dir(spark)
@@ -148,3 +154,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    ids = sentence_pieces.encode(table(spark, tables_dir, "documents"), sentence_piece_file())
+    return sentence_pieces.decode(ids, sentence_piece_file()).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "agrees",
+    )
