@@ -10,12 +10,14 @@ streaming sinks) keep them in a fresh folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from collision_analytics import workspace
 from collision_analytics.plans import analyses as A
 from collision_analytics.plans import approximate as X
 from collision_analytics.plans import comparisons as C
-from collision_analytics.plans import death_odds, deliveries
+from collision_analytics.plans import crash_kinds as K
+from collision_analytics.plans import belt_effect, certainty, circumstances, death_odds, deliveries, release, unit_history
 from collision_analytics.plans import profiles as P
 from collision_analytics.plans import quality as Q
 from collision_analytics.plans import report as R
@@ -535,6 +537,37 @@ def adjusted_death_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return death_odds.adjusted_death_odds(units, persons)
 
 
+def fair_model_injury_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle models ranked by injuries per unit, so that those with few units don't lead by chance."""
+    (units,) = _raw(spark, tables_dir, "units")
+    return certainty.fair_model_injury_ranks(units)
+
+
+def death_rate_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Death rates by ejection, restraint, helmet and airbag, with how sure each of them is."""
+    (persons,) = _raw(spark, tables_dir, "persons")
+    return certainty.death_rate_ranges(persons)
+
+
+def circumstance_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more factors, damages and charges that come together on one unit."""
+    units, charges = _raw(spark, tables_dir, "units", "charges")
+    return circumstances.circumstance_sets(units, charges)
+
+
+def crash_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All crashes sorted into a few typical kinds."""
+    units, persons = _raw(spark, tables_dir, "units", "persons")
+    return K.crash_kinds(units, persons)
+
+
+def unbelted_injury_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Injuries of unbelted persons beside those of belted ones in like circumstances."""
+    units = T.read_extract(spark, T.table_path(tables_dir, "study_units"))
+    persons = T.read_extract(spark, T.table_path(tables_dir, "study_persons"))
+    return belt_effect.unbelted_injury_effect(units, persons)
+
+
 # --- maintenance ----------------------------------------------------------------------------------
 
 
@@ -545,3 +578,19 @@ def apply_unit_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.write_updated_units(
         units, delivered, workspace.run_dir(spark, "apply_unit_deliveries")
     )
+
+
+def persons_public_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a copy of persons fit for publication, and return it."""
+    (persons,) = _raw(spark, tables_dir, "persons")
+    released, _ = release.write_release(persons, workspace.run_dir(spark, "persons_public_release"))
+    return released
+
+
+def unit_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of the units table with the deliveries between which it held, and return it."""
+    (units,) = _raw(spark, tables_dir, "units")
+    delivered = T.read_extract(spark, T.table_path(tables_dir, "unit_deliveries"))
+    last = delivered.agg(F.max("DELIVERY_NBR")).first()[0] or 0
+    history = unit_history.unit_version_history(units, delivered)
+    return unit_history.write_history(history, workspace.run_dir(spark, "unit_version_history"), last)

@@ -676,7 +676,7 @@ def charge_outcome_by_injury(charges: DataFrame, persons: DataFrame) -> DataFram
     sides.  Charges without a crash id have no known injury and skip the join.
     """
     text = F.lower("CHARGE")
-    group = F.when(F.col("CHARGE").isNull() | F.upper(F.regexp_replace("CHARGE", r"^\s+|\s+$", "")).isin("", "NA"), "UNKNOWN")
+    group = F.when(F.coalesce(normalized_text("CHARGE"), F.lit("NA")) == "NA", "UNKNOWN")
     fits = F.lit(None).cast("string")
     for name, parts in reversed(OFFENCES.items()):
         found = F.lit(False)
@@ -731,7 +731,7 @@ def repeat_charged_vins(
     ``placeholder`` stands for unknown VINs and is no vehicle.
 
     Charges attach to the unit by crash and unit number.  Charges are first
-    counted per unit, units reduced to one row per (crash, unit, VIN), and
+    counted per unit, units reduced to one row per (crash, unit, VIN), so that repeated rows don't count their charges again, and
     the reduced sides joined, so neither a busy crash nor a VIN carried by
     many units becomes a skewed join key.
     """
@@ -739,15 +739,15 @@ def repeat_charged_vins(
     charged = charges.where(F.col("CRASH_ID").isNotNull()).groupBy(*keys).agg(_rows().alias("_c"))
     vehicles = (
         units.where(F.col("CRASH_ID").isNotNull() & (F.col("VIN") != placeholder))
-        .groupBy(*keys, "VIN")
-        .agg(_rows().alias("_u"))
+        .select(*keys, "VIN")
+        .distinct()
     )
     return (
         vehicles.join(charged, keys)
         .groupBy("VIN")
         .agg(
             F.count_distinct("CRASH_ID").alias("CRASH_CNT"),
-            F.sum(F.col("_c") * F.col("_u")).cast("bigint").alias("CHARGE_CNT"),
+            F.sum("_c").cast("bigint").alias("CHARGE_CNT"),
         )
         .where(F.col("CRASH_CNT") >= 2)
     )
@@ -755,7 +755,7 @@ def repeat_charged_vins(
 
 REPEAT_CHARGED_VINS_SQL = f"""
 SELECT u.VIN, CAST(count(DISTINCT u.CRASH_ID) AS BIGINT) AS CRASH_CNT, CAST(count(*) AS BIGINT) AS CHARGE_CNT
-FROM units u JOIN charges c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR
+FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, VIN FROM units) u JOIN charges c ON u.CRASH_ID = c.CRASH_ID AND u.UNIT_NBR = c.UNIT_NBR
 WHERE u.VIN <> '{PLACEHOLDER_VIN}'
 GROUP BY u.VIN HAVING count(DISTINCT u.CRASH_ID) >= 2
 """

@@ -123,8 +123,9 @@ LAYOUTS = {
 
 TABLE_NAMES = tuple(LAYOUTS)
 
-# Integer keys: these arrive typed and are never parsed from text.
+# Integer keys: only CSV extracts hold them as text.
 KEY_COLUMNS = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
+KEY_TYPES = {"CRASH_ID": BIGINT, "UNIT_NBR": INT, "PRSN_NBR": INT, "DELIVERY_NBR": BIGINT}
 
 # Columns a units row is quarantined on when their text does not read as a number,
 # in the order the quarantine reason names the first bad one.

@@ -27,9 +27,9 @@ class MissingColumnError(ValueError):
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read one extract as delivered: Parquet, or headed CSV with every field as text.
+    """Read one extract as delivered: Parquet, or headed CSV, whose keys are read as whole numbers.
 
-    Where ``NAME.parquet`` is missing but ``NAME.csv`` is there, the latter is read.
+    So both forms have the same column types. Where ``NAME.parquet`` is missing but ``NAME.csv`` is there, the latter is read.
     """
     if path.endswith(".parquet"):
         fs, file, jvm = hadoop_path(spark, path)
@@ -39,7 +39,9 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").lower().endswith(".csv"):
         from collision_analytics.sources.csv import read_csv_text
 
-        return read_csv_text(spark, path)
+        text = read_csv_text(spark, path)
+        keys = {c: whole_number(c, kind) for c, kind in schemas.KEY_TYPES.items() if c in text.columns}
+        return text.withColumns(keys)
     return spark.read.parquet(path)
 
 

@@ -16,12 +16,15 @@ from collision_analytics.streaming.jobs import (
     units_quarantine,
 )
 from collision_analytics.streaming.sources import arrivals, raw_schema
+from collision_analytics.streaming.totals import live_crash_totals, overall_totals
 
 __all__ = [
     "arrivals",
     "charges_ingest",
     "colour_counts",
+    "live_crash_totals",
     "male_fatality_crash_count",
+    "overall_totals",
     "raw_schema",
     "report_refresh",
     "units_quarantine",

@@ -7,17 +7,20 @@ from pyspark.sql import types as T
 
 from collision_analytics import schemas
 
-_KEY_TYPES = {"CRASH_ID": T.LongType(), "UNIT_NBR": T.IntegerType(), "PRSN_NBR": T.IntegerType()}
+_KEY_TYPES = {
+    "CRASH_ID": T.LongType(),
+    "UNIT_NBR": T.IntegerType(),
+    "PRSN_NBR": T.IntegerType(),
+    "DELIVERY_NBR": T.LongType(),
+}
 
 
 def raw_schema(table: str) -> T.StructType:
     """The extract as delivered: integer keys, every other column text."""
-    return T.StructType(
-        [
-            T.StructField(name, _KEY_TYPES.get(name, T.StringType()), True)
-            for name in schemas.column_names(table)
-        ]
-    )
+    names = schemas.column_names("units" if table == "unit_deliveries" else table)
+    if table == "unit_deliveries":
+        names = ["DELIVERY_NBR", *names]
+    return T.StructType([T.StructField(name, _KEY_TYPES.get(name, T.StringType()), True) for name in names])
 
 
 def arrivals(
