@@ -1,126 +1,155 @@
 """Removing passages that repeat across documents, with DataFrame functions only.
 
-A text is a row of sentences; lines end sentences too. From every sentence on, and back from every
-sentence, the shortest run of enough words is hashed. Any longer passage is made up of such runs, so
-all of it is found wherever it stands and however it is split into lines. Pairs of lines with fewer
-words are hashed as well.
+A text is a row of sentences; lines end sentences too. A rolling hash runs over every two sentences, and
+the smallest of any three neighbouring hashes is a boundary, as is one of long sentences or at a line's
+end. What is cut this way depends on the sentences alone, so a passage has the same boundaries wherever
+it stands. Chunks around boundaries that an earlier document has too are then compared text with text,
+as far as both documents agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from collision_analytics.workspace import shared_dir
+
 PASSAGE_WORDS = 50
 """So many words are a passage, even on one line."""
-_STEPS = 6
-"""Runs of fewer than 2 ** 6 sentences are looked at; one of `PASSAGE_WORDS` has no more than its words."""
+_WINDOW = 3
+"""Four sentences have three hashes, so one boundary at least."""
+_REACH = 16
+"""Documents are compared for so many sentences beyond their outermost common boundaries."""
 _SENTENCE_END = r"(?<=[.!?] |[。！？])(?=\S)"
 
 
-def _with_sentences(documents: DataFrame, text: str) -> DataFrame:
-    """`documents` with `_units`: the sentences that aren't blank, each with the number of its line."""
-    sentences = F.transform(
+def _sentences(text: Column) -> Column:
+    """The sentences that aren't blank, each with the number of its line."""
+    lines = F.transform(
         F.split(text, "\n", -1),
         lambda line, i: F.transform(F.split(line, _SENTENCE_END), lambda s: F.struct(i.alias("line"), s.alias("said"))),
     )
-    return documents.withColumn("_units", F.filter(F.flatten(sentences), lambda u: F.trim(u.said) != ""))
-
+    return F.filter(F.flatten(lines), lambda u: F.trim(u.said) != "")
 
-def _run(first: Column, length: Column) -> Column:
-    """A run of sentences as one number, ordered by where it starts."""
-    return first.cast("long") * 2**_STEPS + length
 
+def _words(said: Column) -> Column:
+    """How many words a sentence without outer blanks has."""
+    return F.length(said) - F.length(F.replace(said, F.lit(" "))) + 1
 
-def _first(run: Column) -> Column:
-    return F.shiftright(run, _STEPS).cast("int")
 
+def _boundaries(texts: DataFrame) -> DataFrame:
+    """(key, place, hash): the boundaries in each text; `place` is the number of the sentence before it."""
+    rows = texts.select("key", _sentences(F.col("text")).alias("units"))
+    rows = rows.select(
+        "key",
+        F.transform("units", lambda u: F.struct(u.line.alias("line"), F.trim(u.said).alias("said"), _words(F.trim(u.said)).alias("words"))).alias("units"),
+    )
 
-def _length(run: Column) -> Column:
-    return run.bitwiseAND(F.lit(2**_STEPS - 1)).cast("int")
+    def pair(unit: Column, i: Column) -> Column:
+        following = F.get("units", i + 1)
+        # Of three sentences with enough words for a passage, two neighbours have half of them.
+        certain = (unit.words + following.words >= PASSAGE_WORDS // 2) | (unit.line != following.line)
+        return F.struct((~certain).alias("open"), F.xxhash64(unit.said, following.said).alias("hash"), i.alias("place"))
+
+    several = F.slice("units", 1, F.greatest(F.size("units") - 1, F.lit(0)))
+    rows = rows.withColumn("pairs", F.transform(several, pair))
+    smallest = F.transform("pairs", lambda _, i: F.array_min(F.slice("pairs", i + 1, _WINDOW))["place"])
+    certain = F.transform(F.filter("pairs", lambda p: ~p.open), lambda p: p.place)
+    chosen = F.transform(
+        F.array_distinct(F.concat(smallest, certain)), lambda i: F.struct(i.alias("place"), F.get("pairs", i)["hash"].alias("hash"))
+    )
+    # A sentence that is a passage by itself has no neighbours to rely on.
+    long = F.filter(
+        F.transform("units", lambda u, i: F.struct(i.alias("place"), F.when(u.words >= PASSAGE_WORDS, F.xxhash64(u.said)).alias("hash"))),
+        lambda p: p.hash.isNotNull(),
+    )
+    return rows.select("key", F.inline(F.concat(chosen, long)))
 
 
-def _with_runs(rows: DataFrame) -> DataFrame:
-    """`rows` with `_bare`, the sentences without outer blanks, and `_runs`, those to compare."""
-    rows = rows.withColumn("_bare", F.transform("_units", lambda u: F.trim(u.said)))
-    words = F.transform("_bare", lambda said: F.size(F.split(said, " ")))
-    # Read backwards after the forward order, the same search finds the runs that end at each sentence.
-    rows = rows.withColumn("_words", words).withColumn("_sum0", F.concat("_words", F.reverse("_words")))
-    for k in range(1, _STEPS):
-        half, step = F.col(f"_sum{k - 1}"), 2 ** (k - 1)
-        whole = F.transform(half, lambda own, i: own + F.coalesce(F.get(half, i + step), F.lit(0)))
-        rows = rows.withColumn(f"_sum{k}", whole)
-    rows = rows.withColumn("_short", F.transform("_sum0", lambda _: F.struct(F.lit(0).alias("length"), F.lit(0).alias("words"))))
-    for k in reversed(range(_STEPS)):
+def _stretches(boundaries: DataFrame) -> DataFrame:
+    """(key, source, shift, low, high): where a text has boundaries of an earlier one.
 
-        def longer(short: Column, i: Column) -> Column:
-            words = short.words + F.coalesce(F.get(F.col(f"_sum{k}"), i + short.length), F.lit(0))
-            more = F.struct((short.length + 2**k).alias("length"), words.alias("words"))
-            return F.when(words < PASSAGE_WORDS, more).otherwise(short)
+    The earlier text, `source`, has each of them `shift` sentences further on. The first place of a hash is
+    found by partial aggregation and joined back, so that a common passage makes no large group.
+    """
+    place = F.struct("key", "place")
+    first = boundaries.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1")
+    copies = boundaries.join(first, "hash").where(place != F.col("first"))
+    shift = F.col("first.place") - F.col("place")
+    return copies.groupBy("key", F.col("first.key").alias("source"), shift.alias("shift")).agg(
+        F.min("place").alias("low"), F.max("place").alias("high")
+    )
 
-        rows = rows.withColumn("_short", F.transform("_short", longer))
-    count = F.size("_bare")
 
-    def enough(short: Column, i: Column) -> Column:
-        length = short.length + 1
-        first = F.when(i < count, i).otherwise(2 * count - i - length)
-        return F.when((first >= 0) & (first + length <= count), _run(first, length))
+def _repeated(stretch: Column) -> Column:
+    """Runs of sentences (from, to) that the text shares with one stretch of an earlier one, if they make a passage.
 
-    starts = F.transform(
-        "_units", lambda u, i: F.when((i == 0) | (F.get(F.col("_units"), i - 1)["line"] != u.line), i)
-    )
-    rows = rows.withColumn("_starts", F.concat(F.array_compact(starts), F.array(count)))
+    `units` and `line_starts` are those of the text.
+    """
+    own = lambda i: F.get("units", i)
+    places = F.sequence(stretch.start, stretch.start + F.size(stretch.said) - 1)
+    differ = F.filter(places, lambda i: ~F.coalesce(F.trim(own(i)["said"]) == F.get(stretch.said, i - stretch.start), F.lit(False)))
+    edges = F.concat(F.array(stretch.start - 1), differ, F.array(stretch.start + F.size(stretch.said)))
+    runs = F.transform(edges, lambda edge, k: F.struct((edge + 1).alias("from"), F.get(edges, k + 1).alias("to")))
 
-    def two_lines(start: Column, k: Column) -> Column:
-        length = F.get(F.col("_starts"), k + 2) - start
-        return F.when(length < 2**_STEPS, _run(start, length))
+    def passage(start: Column, end: Column) -> Column:
+        some = F.slice("units", start + 1, F.greatest(end - start, F.lit(0)))
+        words = F.aggregate(some, F.lit(0), lambda total, u: total + _words(F.trim(u.said)))
+        whole_lines = F.size(F.filter("line_starts", lambda at: at.between(start, end))) - 1
+        return (words >= PASSAGE_WORDS) | (whole_lines >= 2)
 
-    runs = F.concat(F.transform("_short", enough), F.transform("_starts", two_lines))
-    return rows.withColumn("_runs", F.array_distinct(F.array_compact(runs)))
+    # Within one text, what comes again at some distance counts only if a passage fits in between.
+    apart = ~stretch.within | passage(stretch.low + stretch.shift, stretch.low)
+    return F.filter(runs, lambda r: (r["to"] > r["from"]) & apart & passage(r["from"], r["to"]))
 
 
 def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`documents` without passages that stand earlier in the table.
 
     A passage is two or more whole lines, or sentences in a row of `PASSAGE_WORDS` words or more, on
-    any number of lines. The first of equal passages stays: that of the smallest key, then the one
-    nearest the text's start. Blanks around sentences and blank lines don't count. `removed_lines`
-    says how many lines fewer a text has, and a text may end up empty. Null texts stay null, and rows
-    without a key lose nothing. A column `removed_lines` is replaced.
+    any number of lines; words are parted by blanks. The first of equal passages stays: that of the
+    smallest key, then the one nearest the text's start. Blanks around sentences and blank lines don't
+    count. `removed_lines` says how many lines fewer a text has, and a text may end up empty. Null texts
+    stay null, and rows without a key lose nothing. A column `removed_lines` is replaced.
     """
+    shared_dir(documents.sparkSession)
     kept = [c for c in documents.columns if c.lower() != "removed_lines"]
-    runs = _with_runs(_with_sentences(documents.where(F.col(key).isNotNull()).select(key, text), text))
-    said = lambda run: F.slice("_bare", _first(run) + 1, _length(run))
-    # Two hashes with different seeds: 128 bits tell all passages of a corpus apart.
-    hashed = F.transform(
-        "_runs",
-        lambda run: F.struct(run.alias("run"), F.xxhash64(said(run)).alias("a"), F.xxhash64(F.lit(1), said(run)).alias("b")),
+    texts = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    start = F.greatest(F.col("low") - _REACH, -F.col("shift"), F.lit(0))
+    said = F.transform(_sentences(F.col("text")), lambda u: F.trim(u.said))
+    chunk = F.slice(said, F.col("start") + F.col("shift") + 1, F.col("high") + 2 + _REACH - F.col("start"))
+    chunks = (
+        _stretches(_boundaries(texts).checkpoint())
+        .withColumn("start", start)
+        .join(texts.withColumnRenamed("key", "source"), "source")
+        .select("key", F.struct((F.col("key") == F.col("source")).alias("within"), "start", "low", "shift", chunk.alias("said")).alias("chunk"))
+        .groupBy("key")
+        .agg(F.collect_list("chunk").alias("chunks"))
     )
-    places = runs.select(F.col(key).alias("_key"), F.explode(hashed).alias("p")).select("_key", "p.*")
-    equal = Window.partitionBy("a", "b").orderBy("_key", "run").rowsBetween(Window.unboundedPreceding, 0)
-    original = F.first(F.struct("_key", "run")).over(equal)
-    # A run that overlaps its own original is no copy of it.
-    apart = (F.col("_key") != F.col("o._key")) | (_first(F.col("run")) >= _first(F.col("o.run")) + _length(F.col("run")))
-    copies = places.withColumn("o", original).where(apart).groupBy("_key").agg(F.collect_set("run").alias("_copies"))
-
-    found = documents.select(*kept).join(copies, F.col(key) == F.col("_key"), "left").drop("_key")
-    changed = F.col("_copies").isNotNull()
-    found = _with_sentences(found.withColumn("_text", F.when(changed, F.col(text))), "_text")
-    gone = F.flatten(F.transform("_copies", lambda run: F.sequence(_first(run), _first(run) + _length(run) - 1)))
-    everything = F.slice(F.sequence(F.lit(0), F.size("_units")), 1, F.size("_units"))
-    found = found.withColumn("_stays", F.array_except(everything, gone))
+
+    # The input's own columns travel in `row`, so their names can't clash with those used here.
+    rows = documents.select(F.struct(*kept).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    found = rows.join(chunks, "key", "left").withColumn("units", _sentences(F.when(F.col("chunks").isNotNull(), F.col("text"))))
+    everything = F.slice(F.sequence(F.lit(0), F.size("units")), 1, F.size("units"))
+    new_line = lambda i: (i == 0) | (F.get("units", i - 1)["line"] != F.get("units", i)["line"])
+    found = found.withColumn("everything", everything).withColumn("line_starts", F.concat(F.filter("everything", new_line), F.array(F.size("units"))))
+    runs = F.flatten(F.transform("chunks", _repeated))
+    gone = F.flatten(F.transform(runs, lambda r: F.sequence(r["from"], r["to"] - 1)))
+    found = found.withColumn("gone", gone)
+    changed = F.coalesce(F.size("gone") > 0, F.lit(False))
+    found = found.withColumn("stays", F.when(changed, F.array_except("everything", "gone")))
 
     def after_last(at: Column, k: Column) -> Column:
         """The sentence with the line breaks before it; where something is gone, at most one is left."""
-        last = F.get(F.col("_stays"), k - 1)
-        breaks = F.get(F.col("_units"), at)["line"] - F.get(F.col("_units"), last)["line"]
+        last = F.get("stays", k - 1)
+        breaks = F.get("units", at)["line"] - F.get("units", last)["line"]
         breaks = F.when(at == last + 1, breaks).otherwise(F.least(breaks, F.lit(1)))
-        return F.concat(F.repeat(F.lit("\n"), F.when(k > 0, breaks).otherwise(0)), F.get(F.col("_units"), at)["said"])
+        return F.concat(F.repeat(F.lit("\n"), F.when(k > 0, breaks).otherwise(0)), F.get("units", at)["said"])
 
-    found = found.withColumn("_shorter", F.array_join(F.transform("_stays", after_last), ""))
+    found = found.withColumn("shorter", F.array_join(F.transform("stays", after_last), ""))
     lines = lambda column: F.size(F.split(column, "\n", -1))
-    left = F.when(F.size("_stays") > 0, lines("_shorter")).otherwise(0)
+    left = F.when(F.size("stays") > 0, lines("shorter")).otherwise(0)
     return found.select(
-        *(F.when(changed, F.col("_shorter")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in kept),
-        F.when(changed, lines(text) - left).otherwise(0).alias("removed_lines"),
+        *(F.when(changed, F.col("shorter")).otherwise(F.col("text")).alias(c) if c == text else F.col("row")[c].alias(c) for c in kept),
+        F.when(changed, lines("text") - left).otherwise(0).alias("removed_lines"),
     )
