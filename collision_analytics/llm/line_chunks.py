@@ -18,8 +18,8 @@ PASSAGE_WORDS = 50
 """So many words are a passage, even on one line."""
 _WINDOW = 3
 """Four sentences have three hashes, so one boundary at least."""
-_REACH = 16
-"""Documents are compared for so many sentences beyond their outermost common boundaries."""
+_REACH = PASSAGE_WORDS
+"""Documents are compared for so many sentences beyond their outermost common boundaries: a passage of single words."""
 _SENTENCE_END = r"(?<=[.!?] |[。！？])(?=\S)"
 
 
@@ -84,12 +84,14 @@ def _stretches(boundaries: DataFrame) -> DataFrame:
 def _repeated(stretch: Column) -> Column:
     """Runs of sentences (from, to) that the text shares with one stretch of an earlier one, if they make a passage.
 
-    `units` and `line_starts` are those of the text.
+    `units` and `line_starts` are those of the text. What is said earlier in the text itself isn't sent along.
     """
-    own = lambda i: F.get("units", i)
-    places = F.sequence(stretch.start, stretch.start + F.size(stretch.said) - 1)
-    differ = F.filter(places, lambda i: ~F.coalesce(F.trim(own(i)["said"]) == F.get(stretch.said, i - stretch.start), F.lit(False)))
-    edges = F.concat(F.array(stretch.start - 1), differ, F.array(stretch.start + F.size(stretch.said)))
+    said = lambda i: F.trim(F.get("units", i)["said"])
+    earlier = lambda i: F.when(stretch.within, said(i + stretch.shift)).otherwise(F.get(stretch.said, i - stretch.start))
+    end = F.least(stretch.end, F.size("units"))
+    places = F.sequence(stretch.start, F.greatest(end - 1, stretch.start))
+    differ = F.filter(places, lambda i: ~F.coalesce(said(i) == earlier(i), F.lit(False)))
+    edges = F.concat(F.array(stretch.start - 1), differ, F.array(end))
     runs = F.transform(edges, lambda edge, k: F.struct((edge + 1).alias("from"), F.get(edges, k + 1).alias("to")))
 
     def passage(start: Column, end: Column) -> Column:
@@ -115,17 +117,18 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
     shared_dir(documents.sparkSession)
     kept = [c for c in documents.columns if c.lower() != "removed_lines"]
     texts = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    start = F.greatest(F.col("low") - _REACH, -F.col("shift"), F.lit(0))
-    said = F.transform(_sentences(F.col("text")), lambda u: F.trim(u.said))
-    chunk = F.slice(said, F.col("start") + F.col("shift") + 1, F.col("high") + 2 + _REACH - F.col("start"))
-    chunks = (
-        _stretches(_boundaries(texts).checkpoint())
-        .withColumn("start", start)
-        .join(texts.withColumnRenamed("key", "source"), "source")
-        .select("key", F.struct((F.col("key") == F.col("source")).alias("within"), "start", "low", "shift", chunk.alias("said")).alias("chunk"))
-        .groupBy("key")
-        .agg(F.collect_list("chunk").alias("chunks"))
+    stretches = _stretches(_boundaries(texts).checkpoint()).select(
+        "*",
+        (F.col("key") == F.col("source")).alias("within"),
+        F.greatest(F.col("low") - _REACH, -F.col("shift"), F.lit(0)).alias("start"),
+        (F.col("high") + 2 + _REACH).alias("end"),
     )
+    chunk = lambda said: F.struct("within", "start", "end", "low", "shift", said.alias("said")).alias("chunk")
+    own = stretches.where("within").select("key", chunk(F.lit(None).cast("array<string>")))
+    said = F.transform(_sentences(F.col("text")), lambda u: F.trim(u.said))
+    said = F.slice(said, F.col("start") + F.col("shift") + 1, F.col("end") - F.col("start"))
+    others = stretches.where("NOT within").join(texts.withColumnRenamed("key", "source"), "source").select("key", chunk(said))
+    chunks = own.unionByName(others).groupBy("key").agg(F.collect_list("chunk").alias("chunks"))
 
     # The input's own columns travel in `row`, so their names can't clash with those used here.
     rows = documents.select(F.struct(*kept).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
