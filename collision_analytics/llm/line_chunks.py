@@ -9,6 +9,8 @@ as far as both documents agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ from collision_analytics.workspace import shared_dir
 
 PASSAGE_WORDS = 50
 """So many words are a passage, even on one line."""
-_WINDOW = 3
-"""Four sentences have three hashes, so one boundary at least."""
+_LEAST = -(2**63)
 _REACH = PASSAGE_WORDS
 """Documents are compared for so many sentences beyond their outermost common boundaries: a passage of single words."""
 _SENTENCE_END = r"(?<=[.!?] |[。！？])(?=\S)"
@@ -34,36 +35,50 @@ def _sentences(text: Column) -> Column:
 
 def _words(said: Column) -> Column:
     """How many words a sentence without outer blanks has."""
-    return F.length(said) - F.length(F.replace(said, F.lit(" "))) + 1
+    return F.octet_length(said) - F.octet_length(F.replace(said, F.lit(" "))) + 1
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
 def _boundaries(texts: DataFrame) -> DataFrame:
     """(key, place, hash): the boundaries in each text; `place` is the number of the sentence before it."""
-    rows = texts.select("key", _sentences(F.col("text")).alias("units"))
-    rows = rows.select(
-        "key",
-        F.transform("units", lambda u: F.struct(u.line.alias("line"), F.trim(u.said).alias("said"), _words(F.trim(u.said)).alias("words"))).alias("units"),
-    )
+    bare = F.transform(_sentences(F.col("text")), lambda u: F.struct(u.line.alias("line"), F.trim(u.said).alias("said")))
+    units = F.transform(bare, lambda u: F.struct(u.line.alias("line"), u.said.alias("said"), _words(u.said).alias("words")))
+    rows = texts.select("key", units.alias("units"))
 
-    def pair(unit: Column, i: Column) -> Column:
+    def rolling(unit: Column, i: Column) -> Column:
         following = F.get("units", i + 1)
         # Of three sentences with enough words for a passage, two neighbours have half of them.
         certain = (unit.words + following.words >= PASSAGE_WORDS // 2) | (unit.line != following.line)
-        return F.struct((~certain).alias("open"), F.xxhash64(unit.said, following.said).alias("hash"), i.alias("place"))
+        value = F.xxhash64(unit.said, following.said)
+        # Certain boundaries are negative, and so the smallest wherever they are.
+        return F.when(certain, value.bitwiseOR(F.lit(_LEAST))).otherwise(value.bitwiseAND(F.lit(~_LEAST)))
 
     several = F.slice("units", 1, F.greatest(F.size("units") - 1, F.lit(0)))
-    rows = rows.withColumn("pairs", F.transform(several, pair))
-    smallest = F.transform("pairs", lambda _, i: F.array_min(F.slice("pairs", i + 1, _WINDOW))["place"])
-    certain = F.transform(F.filter("pairs", lambda p: ~p.open), lambda p: p.place)
-    chosen = F.transform(
-        F.array_distinct(F.concat(smallest, certain)), lambda i: F.struct(i.alias("place"), F.get("pairs", i)["hash"].alias("hash"))
-    )
+    rows = rows.withColumn("hashes", F.transform(several, rolling))
+
+    def smallest(own: Column, i: Column) -> Column:
+        """Where the smallest of three hashes from `i` on is; beyond the end there is none."""
+        second, third = (F.coalesce(F.get("hashes", i + k), F.lit(~_LEAST)) for k in (1, 2))
+        return F.when((own <= second) & (own <= third), i).when(second <= third, i + 1).otherwise(i + 2)
+
+    every = F.sequence(F.lit(0), F.size("units"))
+    certain = F.filter(every, lambda i: F.get("hashes", i) < 0)
+    chosen = F.array_distinct(F.concat(F.transform("hashes", smallest), certain))
     # A sentence that is a passage by itself has no neighbours to rely on.
-    long = F.filter(
-        F.transform("units", lambda u, i: F.struct(i.alias("place"), F.when(u.words >= PASSAGE_WORDS, F.xxhash64(u.said)).alias("hash"))),
-        lambda p: p.hash.isNotNull(),
+    alone = F.filter(every, lambda i: F.get("units", i)["words"] >= PASSAGE_WORDS)
+    return rows.select(
+        "key",
+        F.inline(
+            F.concat(
+                F.transform(chosen, lambda i: F.struct(i.alias("place"), F.get("hashes", i).alias("hash"))),
+                F.transform(alone, lambda i: F.struct(i.alias("place"), F.xxhash64(F.get("units", i)["said"]).alias("hash"))),
+            )
+        ),
     )
-    return rows.select("key", F.inline(F.concat(chosen, long)))
 
 
 def _stretches(boundaries: DataFrame) -> DataFrame:
@@ -92,17 +107,17 @@ def _repeated(stretch: Column) -> Column:
     places = F.sequence(stretch.start, F.greatest(end - 1, stretch.start))
     differ = F.filter(places, lambda i: ~F.coalesce(said(i) == earlier(i), F.lit(False)))
     edges = F.concat(F.array(stretch.start - 1), differ, F.array(end))
-    runs = F.transform(edges, lambda edge, k: F.struct((edge + 1).alias("from"), F.get(edges, k + 1).alias("to")))
+    runs = _let(edges, lambda all_: F.transform(all_, lambda edge, k: F.struct((edge + 1).alias("from"), F.get(all_, k + 1).alias("to"))))
 
     def passage(start: Column, end: Column) -> Column:
         some = F.slice("units", start + 1, F.greatest(end - start, F.lit(0)))
         words = F.aggregate(some, F.lit(0), lambda total, u: total + _words(F.trim(u.said)))
         whole_lines = F.size(F.filter("line_starts", lambda at: at.between(start, end))) - 1
-        return (words >= PASSAGE_WORDS) | (whole_lines >= 2)
+        return (end - start >= PASSAGE_WORDS) | (words >= PASSAGE_WORDS) | (whole_lines >= 2)
 
     # Within one text, what comes again at some distance counts only if a passage fits in between.
     apart = ~stretch.within | passage(stretch.low + stretch.shift, stretch.low)
-    return F.filter(runs, lambda r: (r["to"] > r["from"]) & apart & passage(r["from"], r["to"]))
+    return F.filter(runs, lambda r: (r["to"] > r["from"]) & passage(r["from"], r["to"]) & apart)
 
 
 def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
