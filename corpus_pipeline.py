@@ -25,8 +25,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages of several lines that an earlier document has; `n_chars` follows the new text."""
-    shorter = line_chunks.remove_repeated_chunks(docs).select(docs.columns)
+    """Cuts passages that an earlier document has; `n_chars` follows the new text.
+
+    Documents of which nothing is left go.
+    """
+    left = line_chunks.remove_repeated_chunks(docs)
+    shorter = left.where((F.col("removed_lines") == 0) | (F.trim("text") != "")).select(docs.columns)
     return shorter.withColumn("n_chars", F.length("text").cast("long"))
 
 
