@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collision_analytics.workspace import shared_dir
@@ -21,14 +21,15 @@ PASSAGE_WORDS = 50
 _LEAST = -(2**63)
 _REACH = PASSAGE_WORDS
 """Documents are compared for so many sentences beyond their outermost common boundaries: a passage of single words."""
-_SENTENCE_END = r"(?<=[.!?] |[。！？])(?=\S)"
+_SENTENCE = r"[^.!?。！？]*+(?:[.!?](?! )[^.!?。！？]*+)*+(?:[.!?] |[。！？])?"
+"""Up to a full stop or the like and the blank after it; the text's end is one too."""
 
 
 def _sentences(text: Column) -> Column:
     """The sentences that aren't blank, each with the number of its line."""
     lines = F.transform(
         F.split(text, "\n", -1),
-        lambda line, i: F.transform(F.split(line, _SENTENCE_END), lambda s: F.struct(i.alias("line"), s.alias("said"))),
+        lambda line, i: F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), F.lit(0)), lambda s: F.struct(i.alias("line"), s.alias("said"))),
     )
     return F.filter(F.flatten(lines), lambda u: F.trim(u.said) != "")
 
@@ -82,36 +83,45 @@ def _boundaries(texts: DataFrame) -> DataFrame:
 
 
 def _stretches(boundaries: DataFrame) -> DataFrame:
-    """(key, source, shift, low, high): where a text has boundaries of an earlier one.
+    """(key, source, shift, low, high): where a text has boundaries of an earlier one, or of its own again.
 
     The earlier text, `source`, has each of them `shift` sentences further on. The first place of a hash is
     found by partial aggregation and joined back, so that a common passage makes no large group.
     """
-    place = F.struct("key", "place")
-    first = boundaries.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1")
-    copies = boundaries.join(first, "hash").where(place != F.col("first"))
-    shift = F.col("first.place") - F.col("place")
-    return copies.groupBy("key", F.col("first.key").alias("source"), shift.alias("shift")).agg(
-        F.min("place").alias("low"), F.max("place").alias("high")
+    first = boundaries.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("places"))
+    shared = boundaries.join(first.where("places > 1"), "hash").repartition("key")
+    # What a text repeats is looked for in the text itself, a passage of single words away if it can be,
+    # so that a sentence said over and over is one stretch.
+    own = Window.partitionBy("key", "hash").orderBy("place")
+    far = F.max("place").over(own.rangeBetween(Window.unboundedPreceding, -PASSAGE_WORDS))
+    begun = F.min("place").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    shared = shared.withColumn("before", F.coalesce(far, begun))
+    again = F.col("before").isNotNull()
+    return (
+        shared.where(again | (F.col("key") != F.col("first.key")))
+        .withColumn("source", F.when(again, F.col("key")).otherwise(F.col("first.key")))
+        .withColumn("shift", F.when(again, F.col("before")).otherwise(F.col("first.place")) - F.col("place"))
+        .groupBy("key", "source", "shift")
+        .agg(F.min("place").alias("low"), F.max("place").alias("high"))
     )
 
 
 def _repeated(stretch: Column) -> Column:
     """Runs of sentences (from, to) that the text shares with one stretch of an earlier one, if they make a passage.
 
-    `units` and `line_starts` are those of the text. What is said earlier in the text itself isn't sent along.
+    `bare`, its sentences without outer blanks, and `line_starts` are those of the text. What is said earlier in the text itself isn't sent along.
     """
-    said = lambda i: F.trim(F.get("units", i)["said"])
+    said = lambda i: F.get("bare", i)
     earlier = lambda i: F.when(stretch.within, said(i + stretch.shift)).otherwise(F.get(stretch.said, i - stretch.start))
-    end = F.least(stretch.end, F.size("units"))
+    end = F.least(stretch.end, F.size("bare"))
     places = F.sequence(stretch.start, F.greatest(end - 1, stretch.start))
     differ = F.filter(places, lambda i: ~F.coalesce(said(i) == earlier(i), F.lit(False)))
     edges = F.concat(F.array(stretch.start - 1), differ, F.array(end))
     runs = _let(edges, lambda all_: F.transform(all_, lambda edge, k: F.struct((edge + 1).alias("from"), F.get(all_, k + 1).alias("to"))))
 
     def passage(start: Column, end: Column) -> Column:
-        some = F.slice("units", start + 1, F.greatest(end - start, F.lit(0)))
-        words = F.aggregate(some, F.lit(0), lambda total, u: total + _words(F.trim(u.said)))
+        some = F.slice("bare", start + 1, F.greatest(end - start, F.lit(0)))
+        words = F.aggregate(some, F.lit(0), lambda total, said: total + _words(said))
         whole_lines = F.size(F.filter("line_starts", lambda at: at.between(start, end))) - 1
         return (end - start >= PASSAGE_WORDS) | (words >= PASSAGE_WORDS) | (whole_lines >= 2)
 
@@ -140,9 +150,12 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
     )
     chunk = lambda said: F.struct("within", "start", "end", "low", "shift", said.alias("said")).alias("chunk")
     own = stretches.where("within").select("key", chunk(F.lit(None).cast("array<string>")))
-    said = F.transform(_sentences(F.col("text")), lambda u: F.trim(u.said))
-    said = F.slice(said, F.col("start") + F.col("shift") + 1, F.col("end") - F.col("start"))
-    others = stretches.where("NOT within").join(texts.withColumnRenamed("key", "source"), "source").select("key", chunk(said))
+    others = stretches.where("NOT within")
+    # Each source is split once, however many texts repeat it.
+    said = F.transform(_sentences(F.col("text")), lambda u: F.trim(u.said)).alias("said")
+    sources = texts.withColumnRenamed("key", "source").join(others.select("source").distinct(), "source", "left_semi").select("source", said)
+    part = F.slice("said", F.col("start") + F.col("shift") + 1, F.col("end") - F.col("start"))
+    others = others.join(sources, "source").select("key", chunk(part))
     chunks = own.unionByName(others).groupBy("key").agg(F.collect_list("chunk").alias("chunks"))
 
     # The input's own columns travel in `row`, so their names can't clash with those used here.
@@ -150,7 +163,7 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
     found = rows.join(chunks, "key", "left").withColumn("units", _sentences(F.when(F.col("chunks").isNotNull(), F.col("text"))))
     everything = F.slice(F.sequence(F.lit(0), F.size("units")), 1, F.size("units"))
     new_line = lambda i: (i == 0) | (F.get("units", i - 1)["line"] != F.get("units", i)["line"])
-    found = found.withColumn("everything", everything).withColumn("line_starts", F.concat(F.filter("everything", new_line), F.array(F.size("units"))))
+    found = found.withColumn("bare", F.transform("units", lambda u: F.trim(u.said))).withColumn("everything", everything).withColumn("line_starts", F.concat(F.filter("everything", new_line), F.array(F.size("units"))))
     runs = F.flatten(F.transform("chunks", _repeated))
     gone = F.flatten(F.transform(runs, lambda r: F.sequence(r["from"], r["to"] - 1)))
     found = found.withColumn("gone", gone)
