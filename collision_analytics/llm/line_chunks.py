@@ -14,24 +14,30 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from collision_analytics.workspace import shared_dir
+from collision_analytics.workspace import run_dir
 
 PASSAGE_WORDS = 50
 """So many words are a passage, even on one line."""
 _LEAST = -(2**63)
+_SLOTS = 2**20
 _REACH = PASSAGE_WORDS
 """Documents are compared for so many sentences beyond their outermost common boundaries: a passage of single words."""
 _SENTENCE = r"[^.!?。！？]*+(?:[.!?](?! )[^.!?。！？]*+)*+(?:[.!?] |[。！？])?"
 """Up to a full stop or the like and the blank after it; the text's end is one too."""
 
 
-def _sentences(text: Column) -> Column:
-    """The sentences that aren't blank, each with the number of its line."""
+def _split(text: Column, unit: Callable[[Column, Column], Column]) -> Column:
+    """`unit` of each sentence and the number of its line."""
     lines = F.transform(
         F.split(text, "\n", -1),
-        lambda line, i: F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), F.lit(0)), lambda s: F.struct(i.alias("line"), s.alias("said"))),
+        lambda line, i: F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), F.lit(0)), lambda said: unit(said, i)),
     )
-    return F.filter(F.flatten(lines), lambda u: F.trim(u.said) != "")
+    return F.flatten(lines)
+
+
+def _sentences(text: Column) -> Column:
+    """The sentences that aren't blank, each with the number of its line."""
+    return F.filter(_split(text, lambda said, i: F.struct(i.alias("line"), said.alias("said"))), lambda u: F.trim(u.said) != "")
 
 
 def _words(said: Column) -> Column:
@@ -46,9 +52,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _boundaries(texts: DataFrame) -> DataFrame:
     """(key, place, hash): the boundaries in each text; `place` is the number of the sentence before it."""
-    bare = F.transform(_sentences(F.col("text")), lambda u: F.struct(u.line.alias("line"), F.trim(u.said).alias("said")))
-    units = F.transform(bare, lambda u: F.struct(u.line.alias("line"), u.said.alias("said"), _words(u.said).alias("words")))
-    rows = texts.select("key", units.alias("units"))
+    bare = lambda said, i: F.struct(i.alias("line"), F.trim(said).alias("said"), _words(F.trim(said)).alias("words"))
+    rows = texts.select("key", F.filter(_split(F.col("text"), bare), lambda u: u.said != "").alias("units"))
 
     def rolling(unit: Column, i: Column) -> Column:
         following = F.get("units", i + 1)
@@ -139,10 +144,16 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
     count. `removed_lines` says how many lines fewer a text has, and a text may end up empty. Null texts
     stay null, and rows without a key lose nothing. A column `removed_lines` is replaced.
     """
-    shared_dir(documents.sparkSession)
+    folder = run_dir(documents.sparkSession, "repeated_passages")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """`rows` written and read back, so that they are worked out once."""
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
     kept = [c for c in documents.columns if c.lower() != "removed_lines"]
     texts = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    stretches = _stretches(_boundaries(texts).checkpoint()).select(
+    stretches = stored(_stretches(stored(_boundaries(texts), "boundaries")), "stretches").select(
         "*",
         (F.col("key") == F.col("source")).alias("within"),
         F.greatest(F.col("low") - _REACH, -F.col("shift"), F.lit(0)).alias("start"),
@@ -151,15 +162,21 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
     chunk = lambda said: F.struct("within", "start", "end", "low", "shift", said.alias("said")).alias("chunk")
     own = stretches.where("within").select("key", chunk(F.lit(None).cast("array<string>")))
     others = stretches.where("NOT within")
+    wanted = others.select("source").distinct()
+    # Most texts are nobody's source. A list of at most _SLOTS numbers keeps the bulk of them from being moved.
+    slot = F.pmod(F.xxhash64("source"), F.lit(_SLOTS)).alias("slot")
+    likely = texts.select(F.col("key").alias("source"), "text").withColumn("slot", slot)
+    likely = likely.join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
     # Each source is split once, however many texts repeat it.
     said = F.transform(_sentences(F.col("text")), lambda u: F.trim(u.said)).alias("said")
-    sources = texts.withColumnRenamed("key", "source").join(others.select("source").distinct(), "source", "left_semi").select("source", said)
+    sources = likely.join(wanted, "source", "left_semi").select("source", said)
     part = F.slice("said", F.col("start") + F.col("shift") + 1, F.col("end") - F.col("start"))
     others = others.join(sources, "source").select("key", chunk(part))
     chunks = own.unionByName(others).groupBy("key").agg(F.collect_list("chunk").alias("chunks"))
 
     # The input's own columns travel in `row`, so their names can't clash with those used here.
-    rows = documents.select(F.struct(*kept).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    carried = [c for c in kept if c != text] or [F.lit(None).alias("none")]
+    rows = documents.select(F.struct(*carried).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     found = rows.join(chunks, "key", "left").withColumn("units", _sentences(F.when(F.col("chunks").isNotNull(), F.col("text"))))
     everything = F.slice(F.sequence(F.lit(0), F.size("units")), 1, F.size("units"))
     new_line = lambda i: (i == 0) | (F.get("units", i - 1)["line"] != F.get("units", i)["line"])
