@@ -36,7 +36,7 @@ TEMPLATES = {
 """Opening words of common notices, lower-cased and without punctuation."""
 
 BLOCK_STEP = 64
-"""A block starts every so many words and is twice as long, so a notice of up to 65 words is in one whole."""
+"""A block starts every so many words, or as many as the longest template has, and is twice as long."""
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -83,16 +83,18 @@ def match_templates(
 ) -> DataFrame:
     """(key, block, label, containment): every block that holds at least `threshold` of a template's distinct words.
 
-    Block k starts at word k * `BLOCK_STEP`. The templates are a short list in the program.
+    Block k starts at word k times the step, which is `BLOCK_STEP` or the longest template's number of words,
+    so some block holds a whole notice of any template. The templates are a short list in the program.
     """
+    step = max(BLOCK_STEP, *(len(words.split()) for words in templates.values()))
     sets = {label: set(words.split()) for label, words in templates.items()}
     needed = {label: math.ceil(threshold * len(words) - 1e-9) for label, words in sets.items()}
     vocabulary = sorted(set().union(*sets.values()))
     # Words outside all templates add to no overlap, so blocks are compared by their other words alone.
     known = lambda words: F.array(*map(F.lit, sorted(words)))
     split = documents.select(key, F.split(F.trim(F.regexp_replace(F.lower(text), _SEPARATORS, " ")), " ").alias("all"))
-    starts = F.sequence(F.lit(1), F.size("all"), F.lit(BLOCK_STEP))
-    spans = F.transform(starts, lambda start: F.slice("all", start, 2 * BLOCK_STEP))
+    starts = F.sequence(F.lit(1), F.size("all"), F.lit(step))
+    spans = F.transform(starts, lambda start: F.slice("all", start, 2 * step))
     blocks = split.select(key, F.posexplode(spans).alias("block", "span")).select(
         key, "block", F.array_intersect("span", known(vocabulary)).alias("words")
     )

@@ -197,7 +197,10 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
     found = found.withColumn("shorter", F.array_join(F.transform("stays", after_last), ""))
     lines = lambda column: F.size(F.split(column, "\n", -1))
     left = F.when(F.size("stays") > 0, lines("shorter")).otherwise(0)
-    return found.select(
-        *(F.when(changed, F.col("shorter")).otherwise(F.col("text")).alias(c) if c == text else F.col("row")[c].alias(c) for c in kept),
-        F.when(changed, lines("text") - left).otherwise(0).alias("removed_lines"),
+    new_text = F.when(changed, F.col("shorter")).otherwise(F.col("text"))
+    removed = F.when(changed, lines("text") - left).otherwise(0)
+    # As a generated row the result is a barrier: a caller's filter on it isn't worked into all the steps above.
+    result = F.inline(F.array(F.struct(new_text.alias("new_text"), removed.alias("removed_lines"))))
+    return found.select("row", result).select(
+        *(F.col("new_text").alias(c) if c == text else F.col("row")[c].alias(c) for c in kept), "removed_lines"
     )

@@ -43,3 +43,11 @@ def test_wrapped_notices_get_their_label_alone(spark, before):
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.all_labels, row.score >= 0.8) == ([row.doc_id.split()[0]], True), row.doc_id
+
+
+def test_long_templates_are_found_wherever_they_stand(spark):
+    template = " ".join(f"term{k}x" for k in range(200)).translate(str.maketrans("0123456789", "abcdefghij"))
+    texts = [f"{'before ' * lead}{template}{' after' * 90}" for lead in (0, 1, 63, 130, 199, 200, 333)] + ["before " * 500]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.match_templates(rows, {"long": template}, threshold=1.0)
+    assert {r.doc_id for r in found.collect()} == set(range(7))
