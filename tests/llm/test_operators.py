@@ -215,6 +215,26 @@ def test_nearest_finds_most_and_ranks_ties_by_key(spark):
     assert [r.vec_id for r in found if r.query_id == 0][:4] == [5, 6, 7, 8]
 
 
+def test_few_votes_prune_most_vectors_and_find_most_neighbours():
+    vectors = np.random.default_rng(2).standard_normal((20_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, hits, compared = vectors[::400], 0, 0
+    forest = nearest.PrefixForest(vectors, 64)
+    for query, near in zip(queries, forest.candidates(queries, 4 * len(vectors), 6, 81)):
+        hits += len(np.intersect1d(near, np.argsort(vectors @ query)[-21:]))
+        compared += len(near)
+    assert hits >= 0.9 * 21 * len(queries) and compared <= 0.4 * len(vectors) * len(queries)
+
+
+def test_few_or_no_vectors_are_all_neighbours(spark):
+    for count in (0, 1, 12):
+        table = spark.createDataFrame([(k, [1.0, float(k)]) for k in range(count)], "vec_id long, embedding array<double>")
+        found = nearest.nearest(table, table, k=20).orderBy("query_id", "rank").collect()
+        assert [(r.query_id, r.vec_id) for r in found if r.query_id] == [
+            (q, v) for q in range(1, count) for v in reversed(range(count)) if v != q
+        ]
+
+
 def test_archives_return_every_payload(spark):
     payloads = ["x" * 200, "é" * 70, "x" * 200, "", "short", "short", "x" * 200]
     pages = spark.createDataFrame([(k, None, p) for k, p in enumerate(payloads)], "page_id long, url string, payload string")
