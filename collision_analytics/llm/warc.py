@@ -1,6 +1,6 @@
 """Web archives packed in ZIP files, read record by record without unpacking them.
 
-A package holds a WARC file whose records are gzipped one by one, and an index of where each record
+A package holds WARC files whose records are gzipped one by one, and indexes of where each record
 starts. Both lie in the ZIP file as they are (stored), so a record is found by adding its place in
 the index to the member's place in the package, and read with one range request.
 """
@@ -13,6 +13,7 @@ import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVES, ARCHIVE, INDEX = "archive/", "data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 256 << 20
 SMALLEST_REVISIT = 100
 """Payloads of fewer bytes are stored again rather than referred to."""
@@ -38,7 +39,7 @@ def mark_revisits(pages: DataFrame, key: str = "page_id", payload: str = "payloa
     return pages.drop("refers_to").join(later, key, "left")
 
 
-def _record(key: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(key: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One response or revisit record; a revisit has the HTTP header but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
@@ -46,7 +47,7 @@ def _record(key: int, url: str | None, payload: bytes, digest: str, refers_to: i
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{key}>",
+        f"WARC-Record-ID: <urn:{f'uuid:{uuid.uuid4()}' if key is None else f'page:{key}'}>",
         f"WARC-Target-URI: {target}",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Payload-Digest: sha256:{digest}",
@@ -74,11 +75,11 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         while row:
             path, index, at = f"{root}/{uuid.uuid4().hex}.zip", [], 0
             with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-                with package.open(ARCHIVE, "w", force_zip64=True) as archive:
+                with package.open(ARCHIVES + ARCHIVE, "w", force_zip64=True) as archive:
                     while row and at < PACKAGE_BYTES:
                         record = _record(*row)
                         archive.write(record)
-                        index.append(json.dumps({"offset": at, "length": len(record)}))
+                        index.append(json.dumps({"filename": ARCHIVE, "offset": at, "length": len(record)}))
                         at += len(record)
                         row = next(rows, None)
                 package.writestr(INDEX, "\n".join(index))
@@ -121,26 +122,83 @@ def zip_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return members
 
 
+def _unindexed(file: pa.NativeFile, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """The place and length of each gzipped record between `start` and `size` bytes on, unpacked in passing."""
+    begun = at = start
+    end, data, unpacker = start + size, b"", zlib.decompressobj(31)
+    while data or at < end:
+        if not data:
+            data = file.read_at(min(1 << 16, end - at), at)
+            at += len(data)
+        unpacker.decompress(data)
+        data = unpacker.unused_data
+        if unpacker.eof:
+            yield begun, at - len(data) - begun
+            begun, unpacker = at - len(data), zlib.decompressobj(31)
+    if begun < end:
+        raise ValueError("an archive ends inside a record")
+
+
+def record_places(file: pa.NativeFile) -> list[tuple[int, int]]:
+    """The place and length in the package of each record of its stored archives.
+
+    Every index counts (`.cdx` or `.cdxj`, gzipped or not), and its entries may name their archive.
+    Archives that no entry names are looked through.
+    """
+    members = zip_members(file)
+    archives = {name.removeprefix(ARCHIVES): place for name, place in members.items() if name.startswith(ARCHIVES) and place[1]}
+    places, indexed = set(), set()
+    for name, (start, size) in members.items():
+        if not re.search(r"^indexes/.*\.cdxj?(\.gz)?$", name):
+            continue
+        lines = file.read_at(size, start)
+        for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).splitlines():
+            if b"{" not in line or line.startswith(b"!"):
+                continue
+            entry = json.loads(line[line.index(b"{") :])
+            if "filename" not in entry and len(archives) != 1:
+                raise ValueError(f"{name} doesn't say which archive holds a record")
+            archive = entry.get("filename", next(iter(archives), "")).removeprefix(ARCHIVES)
+            if archive not in archives:
+                raise ValueError(f"{name} names {archive}, which isn't stored in the package")
+            indexed.add(archive)
+            places.add((archives[archive][0] + int(entry["offset"]), int(entry["length"])))
+    for archive in archives.keys() - indexed:
+        places.update(_unindexed(file, *archives[archive]))
+    return sorted(places)
+
+
 def _parse(record: bytes) -> tuple:
     head, _, block = gzip.decompress(record).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
-    revisit = fields["WARC-Type"] == "revisit"
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    block = block[: int(fields["content-length"])]
+    http, payload = b"", block
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+
+    def page(name: str) -> int | None:
+        own = re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))
+        return int(own[1]) if own else None
+
+    revisit = fields["warc-type"] == "revisit"
+    stated = re.search(rb"(?im)^content-length: *(\d+)", http)
+    digest = fields.get("warc-payload-digest")
     return (
-        number("WARC-Record-ID"),
-        fields["WARC-Target-URI"],
-        fields["WARC-Type"],
-        number("WARC-Refers-To"),
-        int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+        page("warc-record-id"),
+        fields.get("warc-target-uri"),
+        fields["warc-type"],
+        page("warc-refers-to"),
+        (int(stated[1]) if stated else None) if revisit else len(payload),
+        digest and digest.removeprefix("sha256:"),
         None if revisit else payload,
     )
 
 
 def read_packages(packages: DataFrame, store_uri: str) -> DataFrame:
-    """All records of the packages at `path`: one row each, with the payload of responses.
+    """All records of the packages at `path`: one row each, with the payload of all but revisits.
 
+    `page_id` and `refers_to` are null where a record's id isn't that of a page written here.
     `store_uri` is any URI in the store that holds them. Records are dealt out evenly over the tasks,
     whatever the packages' sizes, and each is read by its range alone.
     """
@@ -150,14 +208,12 @@ def read_packages(packages: DataFrame, store_uri: str) -> DataFrame:
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 with store.open_input_file(path) as file:
-                    members = zip_members(file)
-                    index, archive = members[INDEX], members[ARCHIVE]
-                    entries = [json.loads(line) for line in file.read_at(index[1], index[0]).splitlines()]
+                    places = record_places(file)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([path] * len(entries)),
-                        pa.array([archive[0] + e["offset"] for e in entries], pa.int64()),
-                        pa.array([e["length"] for e in entries], pa.int64()),
+                        pa.array([path] * len(places), pa.string()),
+                        pa.array([offset for offset, _ in places], pa.int64()),
+                        pa.array([length for _, length in places], pa.int64()),
                     ],
                     names=["path", "offset", "length"],
                 )
