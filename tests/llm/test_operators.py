@@ -6,7 +6,6 @@ import os
 import random
 import re
 import uuid
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -164,9 +163,10 @@ def test_token_ids_equal_the_tokenizers_own(spark):
 def test_packing_places_every_piece_once(spark):
     texts = [prose(k, 5 + 90 * (k % 7)) for k in range(60)]
     pieces = tokens.token_pieces(documents(spark, texts), tokenizer_file(), 512, 2).checkpoint()
-    rows, filled = packing.pack(pieces, 512).collect(), {}
+    rows, filled, whole = packing.pack(pieces, 512).collect(), {}, Tokenizer.from_file(tokenizer_file())
     for row in rows:
-        assert len(row.ids) == 4 * row.length and zlib.crc32(row.ids) >= 0
+        ids = np.array([*whole.encode(texts[row.doc_id], add_special_tokens=False).ids, 2], "<u4")
+        assert row.ids == ids[row.start : row.start + row.length].tobytes() and row.doc_tokens == len(ids)
         filled.setdefault(row.sequence_id, []).append((row.offset, row.length))
     for places in filled.values():
         ends = [0, *np.cumsum([length for _, length in sorted(places)])]
@@ -189,6 +189,28 @@ def test_longest_rule_wins_and_rare_tokens_miss_none(spark):
     assert {r.url: (r.rule, r.verdict) for r in rows} == urls
 
 
+def test_verdicts_equal_trying_every_rule(spark):
+    chosen, sites = random.Random(8), ["net/", "example.net/en/", "b.example.net/", "org/x/login/", "example.org/x"]
+    rules = [url_rules.Rule(site, allow=k % 2 == 1) for k, site in enumerate(sites)]
+    patterns = [url_rules.Rule("*/login/*"), url_rules.Rule("*/x*en/*", allow=True), url_rules.Rule("*cart*")]
+    hosts, parts = ["example.net", "b.example.net", "a.b.Example.net", "net", "xnet", "example.org", "org"], ["en", "x", "LOGIN", "cart1", "xen"]
+    urls = [f"http://{chosen.choice(hosts)}/{'/'.join(chosen.choices(parts, k=chosen.randint(0, 4)))}{chosen.choice(['', '/', '?en/'])}" for _ in range(400)]
+
+    def fits(site: str, host: str, path: str) -> bool:
+        own, _, start = site.partition("/")
+        return f".{host}".endswith(f".{own}") and path.startswith(f"/{start}")
+
+    for row in url_rules.judge(spark.createDataFrame([(u,) for u in urls], "url string"), [*rules, *patterns]).collect():
+        host, path = row.url.split("?")[0].removeprefix("http://").lower().split("/", 1)
+        exact = "/" + row.url.split("?")[0].removeprefix("http://").split("/", 1)[1]
+        found = max((r for r in rules if fits(r.site, host, exact)), key=lambda r: len(r.site), default=None)
+        text = f"{host}/{path}"
+        after_x = text.find("/x") >= 0 and "en/" in text[text.find("/x") + 2 :]
+        by_pattern = [r for r, fit in zip(patterns, ("/login/" in text, after_x, "cart" in text)) if fit]
+        first = found or max(by_pattern, key=lambda r: len(r.site), default=None)
+        assert (row.rule, row.verdict) == (found and found.site, "allow" if not first or first.allow else "block"), row.url
+
+
 def test_license_phrases_and_reworded_notices(spark):
     reworded = license_scan.TEMPLATES["mit"].replace("hereby ", "").title()
     texts = ["MIT License, mit-license. x CC BY", f"a\n{reworded}.\nb", "summit license", None]
