@@ -7,7 +7,7 @@ import pytest
 from collision_analytics import jobs
 
 JOINED_BY_KEY = [
-    "charge_outcome_by_injury", "crash_summary", "alcohol_driver_zips",
+    "charge_outcome_by_injury", "charges_without_person", "crash_summary", "persons_without_unit", "alcohol_driver_zips",
 ]
 
 
