@@ -7,7 +7,8 @@ import pytest
 from collision_analytics import jobs
 
 JOINED_BY_KEY = [
-    "charge_outcome_by_injury", "charges_without_person", "crash_summary", "persons_without_unit", "alcohol_driver_zips",
+    "charge_outcome_by_injury", "charges_without_person", "units_without_person_by_type",
+    "persons_without_unit", "crash_summary", "orphan_records", "alcohol_driver_zips",
 ]
 
 
