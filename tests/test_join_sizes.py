@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from collision_analytics import jobs
+from collision_analytics.plans import linkage
 
 JOINED_BY_KEY = [
     "charge_outcome_by_injury", "charges_without_person", "units_without_person_by_type",
@@ -17,3 +18,10 @@ def test_no_table_is_sent_whole_to_the_driver(spark, tables_small, name):
     plan = getattr(jobs, name)(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
     assert "BroadcastExchange" not in plan
+
+
+def test_units_of_two_crashes_meet_without_a_broadcast(spark, tables_small):
+    units = spark.read.parquet(f"{tables_small}/units.parquet")
+    plan = linkage._candidates(units)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastExchange" not in plan
