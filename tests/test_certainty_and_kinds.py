@@ -116,3 +116,13 @@ def test_repeated_units_and_odd_blanks_change_no_charge_count(spark):
     charges = typed(spark, "charges", [{"CRASH_ID": k, "UNIT_NBR": 1, "PRSN_NBR": 1, "CHARGE": " NA"} for k in (1, 2)])
     assert [tuple(r) for r in profiles.repeat_charged_vins(typed(spark, "units", unit), charges).collect()] == [("V", 2, 2)]
     assert [r.OFFENCE_GROUP for r in profiles.charge_outcome_by_injury(charges, typed(spark, "persons", [])).collect()] == ["UNKNOWN"]
+
+
+def test_a_replaced_character_leaves_one_of_three_keys(spark):
+    # Made up for the test: a VIN and all texts in which one of its characters is another.
+    vin = "1M8GDM9AXKP042788"
+    changed = [(vin, vin[:k] + "?" + vin[k + 1 :]) for k in range(len(vin))]
+    keys = spark.createDataFrame(changed, "a string, b string").select(
+        vehicles._every_third_left_out("a").alias("a"), vehicles._every_third_left_out("b").alias("b")
+    )
+    assert all(len(r.a) == 3 and len(set(r.a) & set(r.b)) == 1 for r in keys.collect())
