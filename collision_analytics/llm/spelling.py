@@ -22,7 +22,8 @@ _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _LATIN_LEAD = 0xC3
 """In UTF-8, U+00C0 to U+00FF are this byte and one after it."""
 
-COUNT_BYTES = 16 << 20
+COUNT_BYTES = 4 << 20
+"""Texts are read in slices of so many bytes; finding the words of one takes some eighteen times its size in memory."""
 CELL_WORDS = 2048
 LONG = 64
 """Words of more letters share cells only with words that agree in two thirds."""

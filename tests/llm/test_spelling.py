@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from collision_analytics.llm import spelling
@@ -69,3 +71,12 @@ def test_no_words_have_no_variants(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string, n long")).collect() == []
     one = spark.createDataFrame([("only", 5)], "word string, n long")
     assert [tuple(r) for r in spelling.group_variants(one).select(COLUMNS).collect()] == [("only", 5, 0, None, None, "only")]
+
+
+def test_counting_a_slice_of_texts_takes_little_memory():
+    texts = pa.array(["some words " * 100] * (spelling.COUNT_BYTES // 1100))
+    tracemalloc.start()
+    spelling.latin_runs(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
