@@ -230,14 +230,20 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     pairs = _likely(_central_pairs(sketches), sketches)
     links = _links(pairs, _sets_of(documents, _ids(pairs), key, text))
-    contested = _contested(sketches, _groups(links))
+    groups = _groups(links)
+    contested = _contested(sketches, groups)
     sets = _sets_of(documents, contested, key, text)
     index = _index(sets)
     for crossing in (_central_crossing, _all_crossing):
-        groups = contested.select("id").join(_groups(links), "id", "left")
-        pairs = crossing(index, groups.select("id", F.coalesce("group", "id").alias("group")))
-        links = links.union(_links(_likely(pairs, sketches), sets))
-    groups = _groups(links)
+        current = contested.join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group"))
+        pairs = _likely(crossing(index, current), sketches)
+        if pairs.isEmpty():
+            continue
+        found = _links(pairs, sets)
+        # Without new links the groups stay, and looking for them again would cost several shuffles.
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = _groups(links)
 
     named = classes.join(groups, F.col("first") == F.col("id"), "left").select(
         "a", "b", F.coalesce("group", "first").alias("component")

@@ -96,6 +96,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert_groups_equal_brute_force(spark, texts)
 
 
+def test_groups_are_looked_for_again_only_after_new_links(spark, monkeypatch):
+    searches, search = [], near_duplicates._groups
+    monkeypatch.setattr(near_duplicates, "_groups", lambda links: searches.append(links) or search(links))
+    text = " ".join(f"word{k}" for k in range(40))
+    docs = documents(spark, [text, f"{text} more", "nothing like the others at all"])
+    found = near_duplicates.near_duplicates(docs).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [found[0].doc_id, found[0].doc_id, found[2].doc_id]
+    assert len(searches) == 1
+
+
 def test_short_texts_join_longer_ones_that_continue_them(spark):
     texts = []
     for base in range(60):
