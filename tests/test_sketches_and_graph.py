@@ -114,3 +114,15 @@ def test_components_follow_long_chains(spark):
     units = typed(spark, "units", rows)
     labels = dict(bipartite_components(units, "CRASH_ID", "VIN").collect())
     assert labels == {i: 0 for i in range(12)}
+
+
+def test_long_chains_take_few_rounds(spark):
+    # Invented chain of 60 crashes, each sharing a VIN with the next.
+    edges = spark.range(60).selectExpr("id AS CRASH_ID", "explode(array(id, id + 1)) AS VIN")
+    spark.sparkContext.setJobGroup("chain", "components of a chain")
+    try:
+        labels = dict(bipartite_components(edges, "CRASH_ID", "VIN").collect())
+    finally:
+        spark.sparkContext.setJobGroup(None, None)
+    assert labels == dict.fromkeys(range(60), 0)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 150
