@@ -22,17 +22,20 @@ _LEAST = -(2**63)
 _SLOTS = 2**20
 _REACH = PASSAGE_WORDS
 """Documents are compared for so many sentences beyond their outermost common boundaries: a passage of single words."""
-_SENTENCE = r"[^.!?。！？]*+(?:[.!?](?! )[^.!?。！？]*+)*+(?:[.!?] |[。！？])?"
-"""Up to a full stop or the like and the blank after it; the text's end is one too."""
+_ENDS = (". ", "! ", "? ", "。", "！", "？")
+"""A sentence ends after one of these, blank included; the text's end is one too."""
 
 
 def _split(text: Column, unit: Callable[[Column, Column], Column]) -> Column:
     """`unit` of each sentence and the number of its line."""
-    lines = F.transform(
-        F.split(text, "\n", -1),
-        lambda line, i: F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), F.lit(0)), lambda said: unit(said, i)),
-    )
-    return F.flatten(lines)
+
+    def said(line: Column) -> Column:
+        # No line holds a line break, so it can part the sentences: far cheaper than a pattern for them.
+        for end in _ENDS:
+            line = F.replace(line, F.lit(end), F.lit(end + "\n"))
+        return F.split(line, "\n", -1)
+
+    return F.flatten(F.transform(F.split(text, "\n", -1), lambda line, i: F.transform(said(line), lambda s: unit(s, i))))
 
 
 def _sentences(text: Column) -> Column:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from collision_analytics.llm import line_chunks
 
@@ -48,3 +51,13 @@ def test_columns_may_have_any_name_and_results_be_filtered(spark):
     assert found.columns == [*rows.columns, "removed_lines"]
     assert {(r.doc_id, r.text == text, *r[2:8]) for r in found.collect()} == {(None, True, *names), (1, True, *names), (2, False, *names)}
     assert [r.doc_id for r in found.where("trim(text) = ''").collect()] == [2]
+
+
+def test_sentences_end_at_stops_and_are_cut_without_a_pattern(spark):
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choices(["a", "é", " ", ".", "!", "?", "。", "！", "？", "\n", "\r"], k=40)) for _ in range(300)]
+    pattern = r"(?:[^.!?。！？]|[.!?](?! ))*(?:[.!?] |[。！？])?"
+    said = [[(i, s) for i, line in enumerate(t.split("\n")) for s in re.findall(pattern, line) if s.strip(" ")] for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").select("k", line_chunks._sentences(F.col("text")).alias("found"))
+    assert [[tuple(u) for u in r.found] for r in rows.orderBy("k").collect()] == said
+    assert "regexp" not in rows._jdf.queryExecution().executedPlan().toString()
